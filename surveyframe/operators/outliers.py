@@ -73,3 +73,27 @@ def trim(
     joined = _with_bounds(df, value, by, k, groups)
     inside = (F.col(value) > F.col("__lower")) & (F.col(value) < F.col("__upper"))
     return joined.where(inside).select(*df.columns)
+
+
+def trimmed_describe(
+    df: DataFrame, value: str, by: Columns, k: float = 3.0, groups: Sequence | None = None
+) -> DataFrame:
+    """n, mean, stddev, min and max of the values kept by ``trim``, per group.
+
+    One pass after the bounds: every row is joined to its bounds and the
+    statistics aggregate only the kept values, so a group whose values are
+    all trimmed (a constant or one-value group) still gets a row with n = 0
+    and NULL statistics.  Groups with no non-NULL value give no row.
+    """
+    keys = _by(by)
+    values = df.where(F.col(value).isNotNull())
+    joined = _with_bounds(values, value, keys, k, groups)
+    v = F.col(value)
+    kept = F.when((v > F.col("__lower")) & (v < F.col("__upper")), v)
+    return joined.groupBy(*keys).agg(
+        F.count(kept).alias("n"),
+        F.avg(kept).alias("mean"),
+        F.stddev_samp(kept).alias("stddev"),
+        F.min(kept).alias("min"),
+        F.max(kept).alias("max"),
+    )

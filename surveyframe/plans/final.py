@@ -247,7 +247,7 @@ WOMEN_IN_AGRICULTURE_SQL = _sql_crosstab(
 # ---------------------------------------------------------------- summaries and outliers
 
 
-def _summary_sql(ctes: str, source: str, measure: str) -> str:
+def summary_sql(ctes: str, source: str, measure: str) -> str:
     """DuckDB summary with quartiles by their definition (smallest v reaching p*n)."""
     return f"""WITH {ctes},
 vals AS (SELECT etnia, {measure} AS v FROM {source}),
@@ -281,7 +281,7 @@ def income_summary(inp: SurveyInputs) -> DataFrame:
     return summary(inp.geo4, S.INCOME, S.GROUP).orderBy(S.GROUP)
 
 
-INCOME_SUMMARY_SQL = _summary_sql(GEO4_SQL, "geo4", "ingreso_laboral")
+INCOME_SUMMARY_SQL = summary_sql(GEO4_SQL, "geo4", "ingreso_laboral")
 
 
 @analysis
@@ -357,7 +357,7 @@ def age_summary(inp: SurveyInputs) -> DataFrame:
     return summary(inp.geo4, S.AGE, S.GROUP).orderBy(S.GROUP)
 
 
-AGE_SUMMARY_SQL = _summary_sql(GEO4_SQL, "geo4", "edad")
+AGE_SUMMARY_SQL = summary_sql(GEO4_SQL, "geo4", "edad")
 
 
 @analysis

@@ -2,12 +2,15 @@
 
 Jobs that must cut lineage or write intermediate tables use the cluster's
 shared checkpoint folder, read from the session (``spark.checkpoint.dir`` or
-the folder set on the SparkContext).  Nothing here picks a machine-local
-temporary folder: a job that needs one fails with a clear message instead.
+the folder set on the SparkContext).  On a cluster nothing here picks a
+machine-local temporary folder: a job that needs one and finds none fails
+with a clear message.  Only a local-mode session, whose tasks all run on one
+machine, falls back to a fresh local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A local-mode session runs on one machine, so a local folder is
+        # shared by every task; a cluster session must name its own.
+        root = tempfile.mkdtemp(prefix="surveyframe-checkpoints-")
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir (or call "

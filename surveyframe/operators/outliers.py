@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surveyframe.operators.stats import Columns, _by
+from surveyframe.session import work_dir
 
 
 def sigma_bounds(df: DataFrame, value: str, by: Columns, k: float = 3.0) -> DataFrame:
@@ -97,3 +99,74 @@ def trimmed_describe(
         F.min(kept).alias("min"),
         F.max(kept).alias("max"),
     )
+
+
+def iterative_trim(df: DataFrame, value: str, by: Columns, k: float = 3.0, max_rounds: int = 10_000) -> DataFrame:
+    """Repeat two-sided ``k``-sigma trimming per group until nothing more is removed.
+
+    Round r computes each group's mean and sample deviation over its
+    current values and keeps those strictly between mean -/+ k deviations; a
+    group stops when a round removes nothing or fewer than two values
+    remain.  Result, per group with any non-NULL value: ``rounds`` (rounds
+    that removed something), and n, mean, stddev, lower, upper of the final
+    values (stddev and bounds NULL under two values; all NULL, n = 0, when
+    every value was removed).
+
+    Whether a value is kept depends only on the value and its group, so the
+    rounds run on the table of distinct (group, value, count): the raw rows
+    are reduced once, with a map-side combine, and every round is one small
+    distributed job on that table.  Each group also carries a marker row
+    (NULL value, count 0) holding its round count, so a group whose values
+    are all trimmed keeps its row.  Every round's table is written under the
+    shared checkpoint folder, which cuts the plan's lineage.  ``max_rounds``
+    only guards against a runaway loop: each removing round drops at least
+    one distinct value, so the loop ends.
+    """
+    spark = df.sparkSession
+    keys = _by(by)
+    v = F.col(value)
+    value_type = df.schema[value].dataType
+    counted = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    markers = counted.groupBy(*keys).agg(F.lit(None).cast(value_type).alias(value), F.lit(0).cast("long").alias("cnt"))
+    current = counted.unionByName(markers).withColumn("rounds", F.lit(0))
+    whole = Window.partitionBy(*keys)
+    cnt = F.col("cnt")
+    # an integral measure is summed exactly, so the mean is correctly rounded
+    weighted = v.cast("decimal(38,0)") * cnt if _integral(value_type) else v * cnt
+    root = work_dir(spark, "iterative_trim")
+    for r in range(max_rounds):
+        n = F.sum(cnt).over(whole)
+        scored = current.select(
+            *keys, value, "cnt", "rounds", n.alias("n"), F.try_divide(F.sum(weighted).over(whole).cast("double"), n).alias("mean")
+        )
+        m2 = F.sum(cnt * F.pow(v - F.col("mean"), 2)).over(whole)
+        stddev = F.when(F.col("n") >= 2, F.sqrt(m2 / (F.col("n") - 1)))
+        scored = scored.withColumn("stddev", stddev)
+        scored = scored.withColumn("lower", F.col("mean") - F.lit(k) * F.col("stddev"))
+        scored = scored.withColumn("upper", F.col("mean") + F.lit(k) * F.col("stddev"))
+        keep = v.isNull() | (F.col("n") < 2) | ((v > F.col("lower")) & (v < F.col("upper")))
+        scored = scored.withColumn("keep", keep)
+        removed = F.sum(F.when(~F.col("keep"), cnt).otherwise(0)).over(whole)
+        scored = scored.withColumn("removed", removed)
+        scored = scored.withColumn("rounds", F.col("rounds") + F.when(F.col("removed") > 0, 1).otherwise(0))
+        path = f"{root}/round-{r:05d}"
+        scored.write.parquet(path)
+        scored = spark.read.parquet(path)
+        if not scored.where(F.col("removed") > 0).limit(1).count():
+            break
+        current = scored.where("keep").select(*keys, value, "cnt", "rounds")
+    else:
+        raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
+    final = scored.groupBy(*keys).agg(
+        F.max("rounds").cast("int").alias("rounds"),
+        F.max("n").cast("long").alias("n"),
+        F.max("mean").alias("mean"),
+        F.max("stddev").alias("stddev"),
+        F.max("lower").alias("lower"),
+        F.max("upper").alias("upper"),
+    )
+    return final
+
+
+def _integral(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))

@@ -15,8 +15,14 @@ from surveyframe.operators.frequencies import labelled_share, share, top_k
 from surveyframe.operators.stats import group_stats
 from surveyframe.plans.inputs import RAW8_SQL, SurveyInputs, analysis
 
-LOW = F.col(S.INCOME) < S.BASIC_WAGE
-UNIVERSITY = F.col(S.EDUCATION) == S.UNIVERSITY_EDUCATION
+
+def _low():
+    """Income strictly below the basic wage (NULL for a NULL income)."""
+    return F.col(S.INCOME) < S.BASIC_WAGE
+
+
+def _university():
+    return F.col(S.EDUCATION) == S.UNIVERSITY_EDUCATION
 
 
 def _ranking(df: DataFrame, category: str, k: int) -> DataFrame:
@@ -65,7 +71,7 @@ RAW8_INCOME_RANGE_SQL = (
 @analysis
 def raw8_low_income_share(inp: SurveyInputs) -> DataFrame:
     """Percentage below the basic wage, NULL incomes in the denominator, labelled."""
-    return labelled_share(inp.raw8, LOW, S.GROUP).orderBy(S.GROUP)
+    return labelled_share(inp.raw8, _low(), S.GROUP).orderBy(S.GROUP)
 
 
 RAW8_LOW_INCOME_SHARE_SQL = _sql_share("ingreso_laboral < 400")
@@ -83,7 +89,7 @@ RAW8_INCOME_MISSING_SHARE_SQL = _sql_share("ingreso_laboral IS NULL")
 @analysis
 def raw8_university_low_income_share(inp: SurveyInputs) -> DataFrame:
     """Unformatted percentage with low income among university-educated persons."""
-    return share(inp.raw8.where(UNIVERSITY), LOW, S.GROUP).orderBy(S.GROUP)
+    return share(inp.raw8.where(_university()), _low(), S.GROUP).orderBy(S.GROUP)
 
 
 RAW8_UNIVERSITY_LOW_INCOME_SHARE_SQL = _sql_share(

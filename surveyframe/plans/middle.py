@@ -21,7 +21,11 @@ from surveyframe.plans.inputs import RAW3_SQL, SurveyInputs, analysis
 
 GROUPS = S.THREE_GROUPS
 LABELS = list(GROUPS.values())
-LOW = F.col(S.INCOME) < S.BASIC_WAGE
+
+
+def _low():
+    """Income strictly below the basic wage (NULL for a NULL income)."""
+    return F.col(S.INCOME) < S.BASIC_WAGE
 
 
 def _sql_cells(agg: str, nullif_zero: bool = False) -> str:
@@ -102,7 +106,7 @@ RAW3_INCOME_MEAN_BY_YEAR_SQL = (
 @analysis
 def raw3_low_income_counts(inp: SurveyInputs) -> DataFrame:
     """Per group, rows whose low-income test is NULL, false or true."""
-    df = inp.raw3.withColumn("low_income", LOW)
+    df = inp.raw3.withColumn("low_income", _low())
     return crosstab(df, S.GROUP, "low_income", {"null": None, "false": False, "true": True}).orderBy(S.GROUP)
 
 
@@ -114,7 +118,7 @@ RAW3_LOW_INCOME_COUNTS_SQL = _sql_by_group(
 @analysis
 def raw3_low_income_share(inp: SurveyInputs) -> DataFrame:
     """Percentage below the basic wage (NULL incomes in the denominator), labelled."""
-    return labelled_share(inp.raw3, LOW, S.GROUP).orderBy(S.GROUP)
+    return labelled_share(inp.raw3, _low(), S.GROUP).orderBy(S.GROUP)
 
 
 RAW3_LOW_INCOME_SHARE_SQL = _sql_share("ingreso_laboral < 400")
@@ -168,13 +172,14 @@ def raw3_education_counts(inp: SurveyInputs) -> DataFrame:
 RAW3_EDUCATION_COUNTS_SQL = _sql_crosstab("nivel_de_instruccion")
 
 
-UNIVERSITY = F.col(S.EDUCATION) == S.UNIVERSITY_EDUCATION
+def _university():
+    return F.col(S.EDUCATION) == S.UNIVERSITY_EDUCATION
 
 
 @analysis
 def raw3_university_low_income_counts(inp: SurveyInputs) -> DataFrame:
     """University-educated with known income: not-low (false) and low (true) per group."""
-    df = inp.raw3.where(UNIVERSITY & F.col(S.INCOME).isNotNull()).withColumn("low_income", LOW)
+    df = inp.raw3.where(_university() & F.col(S.INCOME).isNotNull()).withColumn("low_income", _low())
     return crosstab(df, S.GROUP, "low_income", {"false": False, "true": True}).orderBy(S.GROUP)
 
 
@@ -187,7 +192,7 @@ RAW3_UNIVERSITY_LOW_INCOME_COUNTS_SQL = _sql_by_group(
 @analysis
 def raw3_university_low_income_share(inp: SurveyInputs) -> DataFrame:
     """Percentage with low income among university-educated persons, labelled."""
-    return labelled_share(inp.raw3.where(UNIVERSITY), LOW, S.GROUP).orderBy(S.GROUP)
+    return labelled_share(inp.raw3.where(_university()), _low(), S.GROUP).orderBy(S.GROUP)
 
 
 RAW3_UNIVERSITY_LOW_INCOME_SHARE_SQL = _sql_share(

@@ -18,12 +18,7 @@ from pyspark.sql import types as T
 
 from surveyframe.schema import PERSON_SCHEMA
 from surveyframe.session import work_dir
-from surveyframe.sources.deliveries import (
-    delivered_month,
-    parse_survey_lines,
-    quarantine_survey_lines,
-    well_formed_survey_lines,
-)
+from surveyframe.sources.deliveries import QUARANTINE_COLUMNS, checked_lines, delivered_month, parse_survey_lines
 from surveyframe.sources.delimited import read_delimited, restore_text_file
 from surveyframe.sources.tables import read_table
 
@@ -46,12 +41,25 @@ def survey_tsv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(spark, parsed, work_dir(spark, "survey_tsv_load"))
 
 
+def split_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write well-formed lines as typed rows and malformed lines apart, under ``root``.
+
+    Lines are parsed and checked once into a staging table; the two outputs
+    are then cheap column reads of it.  (Filtering the lazy check directly
+    would make the optimizer re-parse every field inside the filter.)
+    Returns (typed, quarantine), both read back from their tables.
+    """
+    staged = write_table(spark, checked_lines(lines), f"{root}/checked")
+    good = staged.where(F.col("reason").isNull()).select("file_name", "line_no", *PERSON_SCHEMA.fieldNames())
+    bad = staged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return write_table(spark, good, f"{root}/typed"), write_table(spark, bad, f"{root}/quarantine")
+
+
 def survey_tsv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write well-formed lines as typed rows and malformed lines apart; return the latter."""
     lines = read_table(spark, base_dir, "survey_lines")
-    root = work_dir(spark, "survey_tsv_quarantine")
-    well_formed_survey_lines(lines).write.mode("errorifexists").parquet(f"{root}/typed")
-    return write_table(spark, quarantine_survey_lines(lines), f"{root}/quarantine")
+    _, quarantine = split_deliveries(spark, lines, work_dir(spark, "survey_tsv_quarantine"))
+    return quarantine
 
 
 def load_lookup_file(spark: SparkSession, lookup_lines: DataFrame, file_name: str, sep: str) -> DataFrame:

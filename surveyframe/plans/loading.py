@@ -109,9 +109,9 @@ def _duck_parse(data_type: T.DataType, f: str) -> str:
     return f
 
 
-_DUCK_FIELDS = "\nline_fields AS (SELECT file_name, line_no, string_split(text, chr(9)) AS f FROM data)"
+_DUCK_FIELDS = "\nline_fields AS (SELECT file_name, line_no, received_at, string_split(text, chr(9)) AS f FROM data)"
 _DUCK_DATA = (
-    "data AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM survey_lines "
+    "data AS (SELECT file_name, line_no, received_at, regexp_replace(line, '\\r$', '') AS text FROM survey_lines "
     "WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> ''),"
 )
 _DUCK_TYPED = ",\n  ".join(
@@ -124,6 +124,9 @@ _DUCK_FIRST_BAD = ",\n    ".join(
     if not isinstance(f.dataType, T.StringType)
 )
 PARSED_LINES_SQL = f"{_DUCK_DATA}{_DUCK_FIELDS},\nparsed AS (SELECT file_name, line_no,\n  {_DUCK_TYPED}\nFROM line_fields)"
+PARSED_LINES_SQL_WITH_RECEIPT = (
+    f"{_DUCK_DATA}{_DUCK_FIELDS},\nparsed AS (SELECT file_name, line_no, received_at,\n  {_DUCK_TYPED}\nFROM line_fields)"
+)
 
 SURVEY_TSV_LOAD_SQL = f"WITH {PARSED_LINES_SQL} SELECT * FROM parsed"
 

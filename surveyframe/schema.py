@@ -93,6 +93,10 @@ AGRICULTURE = "01 - A. Agricultura, ganadería caza y silvicultura y pesca"
 PROFESSIONALS = "02 - Profesionales científicos e intelectuales"
 LARGEST_PROVINCES = ["PICHINCHA", "GUAYAS"]
 
+# Income code some field offices store for "not reported"; models treat it
+# as missing rather than as an income.
+NOT_REPORTED_INCOME = 999999
+
 # Income thresholds of the two high-earner SQL reports.
 PROFESSIONAL_INCOME_FLOOR = 20000
 POSTGRADUATE_INCOME_FLOOR = 10000

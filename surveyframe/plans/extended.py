@@ -7,19 +7,21 @@
 * ``income_outlier_profile_long``        -- all outlier profiles from one pass, long format.
 * ``group_income_shares_by_year``        -- low, zero and missing income shares per year.
 * ``income_iterative_trim``              -- trimming repeated until stable.
+* ``weighted_low_income_share_by_group`` -- low-income share of the sample and of the population.
+* ``income_gap_by_education``            -- each group's mean income against its education level's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe import schema as S
 from surveyframe.functions.numbers import percent
 from surveyframe.operators.outliers import iterative_trim
 from surveyframe.operators.stats import approx_quartiles
-from surveyframe.plans.final import LABELS, _outliers_sql, income_outlier_rows
-from surveyframe.plans.inputs import GEO_SQL, RAW8_SQL, SurveyInputs, analysis
+from surveyframe.plans.final import _outliers_sql, income_outlier_rows
+from surveyframe.plans.inputs import GEO4_SQL, GEO_SQL, RAW8_SQL, SurveyInputs, analysis
 
 # Relative standard error of the distinct-id sketch: 1% keeps every
 # province's estimate well inside 5% of the exact count.
@@ -144,4 +146,60 @@ FROM raw8 GROUP BY anio, etnia"""
 @analysis
 def income_iterative_trim(inp: SurveyInputs) -> DataFrame:
     """Two-sided 3-sigma income trimming per group, repeated until stable."""
-    return iterative_trim(inp.geo4.where(F.col(S.GROUP).isin(LABELS)), S.INCOME, S.GROUP).orderBy(S.GROUP)
+    return iterative_trim(inp.geo4, S.INCOME, S.GROUP).orderBy(S.GROUP)
+
+
+@analysis
+def weighted_low_income_share_by_group(inp: SurveyInputs) -> DataFrame:
+    """Per group, share below the basic wage among reported incomes: sample and population.
+
+    ``pct_low`` counts persons; ``pct_low_weighted`` weighs each person by the
+    sampling weight, estimating the share of the population the group stands for.
+    """
+    income, weight = F.col(S.INCOME), F.col(S.WEIGHT)
+    reported = inp.raw8.where(income.isNotNull())
+    low = income < S.BASIC_WAGE
+    return reported.groupBy(S.GROUP).agg(
+        F.count(F.lit(1)).alias("n_reported"),
+        percent(F.count_if(low), F.count(F.lit(1))).alias("pct_low"),
+        percent(F.sum(F.when(low, weight)), F.sum(weight)).alias("pct_low_weighted"),
+    ).orderBy(S.GROUP)
+
+
+WEIGHTED_LOW_INCOME_SHARE_BY_GROUP_SQL = f"""WITH {RAW8_SQL}
+SELECT etnia, count(*) AS n_reported,
+       CAST(count(*) FILTER (WHERE ingreso_laboral < 400) AS DOUBLE) / count(*) * 100 AS pct_low,
+       sum(CASE WHEN ingreso_laboral < 400 THEN factor_expansion END) / sum(factor_expansion) * 100 AS pct_low_weighted
+FROM raw8 WHERE ingreso_laboral IS NOT NULL GROUP BY etnia"""
+
+
+@analysis
+def income_gap_by_education(inp: SurveyInputs) -> DataFrame:
+    """Each group's mean income against all four groups' mean at the same education level.
+
+    ``gap_pct`` is how far (in %) a group's mean lies above (+) or below (-)
+    the mean of its education level.  Level totals come from a window over
+    the aggregated (education, group) rows, never over raw rows.
+    """
+    income = F.col(S.INCOME)
+    cells = inp.geo4.groupBy(S.EDUCATION, S.GROUP).agg(
+        F.count(income).alias("n"), F.sum(income.cast("long")).alias("total")
+    )
+    level = Window.partitionBy(S.EDUCATION)
+    mean = F.try_divide(F.col("total").cast("double"), F.col("n").cast("double"))
+    level_mean = F.try_divide(F.sum("total").over(level).cast("double"), F.sum("n").over(level).cast("double"))
+    out = cells.select(
+        S.EDUCATION, S.GROUP, "n", mean.alias("mean_income"), level_mean.alias("education_mean")
+    )
+    gap = (F.try_divide(F.col("mean_income"), F.col("education_mean")) - 1) * 100
+    return out.withColumn("gap_pct", gap).orderBy(S.EDUCATION, S.GROUP)
+
+
+INCOME_GAP_BY_EDUCATION_SQL = f"""WITH {GEO4_SQL},
+cells AS (SELECT nivel_de_instruccion, etnia, count(ingreso_laboral) AS n, sum(ingreso_laboral) AS total
+          FROM geo4 GROUP BY nivel_de_instruccion, etnia),
+means AS (SELECT nivel_de_instruccion, etnia, n, CAST(total AS DOUBLE) / n AS mean_income,
+                 CAST(sum(total) OVER (PARTITION BY nivel_de_instruccion) AS DOUBLE)
+                   / sum(n) OVER (PARTITION BY nivel_de_instruccion) AS education_mean
+          FROM cells)
+SELECT *, (mean_income / education_mean - 1) * 100 AS gap_pct FROM means"""

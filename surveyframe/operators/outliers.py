@@ -13,8 +13,11 @@ of a group whose bounds are NULL (fewer than two values) are in neither.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,7 +104,18 @@ def trimmed_describe(
     )
 
 
-def iterative_trim(df: DataFrame, value: str, by: Columns, k: float = 3.0, max_rounds: int = 10_000) -> DataFrame:
+# Groups with at most this many distinct values are trimmed in one task each.
+MAX_VALUES_PER_TASK = 2_000_000
+
+
+def iterative_trim(
+    df: DataFrame,
+    value: str,
+    by: Columns,
+    k: float = 3.0,
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    max_rounds: int = 10_000,
+) -> DataFrame:
     """Repeat two-sided ``k``-sigma trimming per group until nothing more is removed.
 
     Round r computes each group's mean and sample deviation over its
@@ -113,14 +127,70 @@ def iterative_trim(df: DataFrame, value: str, by: Columns, k: float = 3.0, max_r
     every value was removed).
 
     Whether a value is kept depends only on the value and its group, so the
-    rounds run on the table of distinct (group, value, count): the raw rows
-    are reduced once, with a map-side combine, and every round is one small
-    distributed job on that table.  Each group also carries a marker row
-    (NULL value, count 0) holding its round count, so a group whose values
-    are all trimmed keeps its row.  Every round's table is written under the
-    shared checkpoint folder, which cuts the plan's lineage.  ``max_rounds``
-    only guards against a runaway loop: each removing round drops at least
-    one distinct value, so the loop ends.
+    raw rows are first reduced, with a map-side combine, to the table of
+    distinct (group, value, count).  One small job then counts the distinct
+    values of the largest group.  If it has at most ``max_values_per_task``
+    of them, each group's (value, count) pairs are trimmed round after round
+    inside one task (``applyInPandas``): a single job.  Otherwise every
+    round is a distributed job over the distinct-value table
+    (``iterative_trim_by_rounds``).
+    """
+    keys = _by(by)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    widest = counted.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if widest is not None and widest > max_values_per_task:
+        return iterative_trim_by_rounds(df, value, keys, k, max_rounds)
+    integral = _integral(df.schema[value].dataType)
+    key_fields = [df.schema[c] for c in keys]
+    schema = T.StructType(
+        [
+            *key_fields,
+            T.StructField("rounds", T.IntegerType()),
+            T.StructField("n", T.LongType()),
+            *[T.StructField(c, T.DoubleType()) for c in ("mean", "stddev", "lower", "upper")],
+        ]
+    )
+
+    def trim_group(pdf):
+        result = _trim_values(pdf[value].to_numpy(), pdf["cnt"].to_numpy(), k, integral, max_rounds)
+        return pd.DataFrame([[*[pdf[c].iloc[0] for c in keys], *result]], columns=schema.fieldNames())
+
+    return counted.groupBy(*keys).applyInPandas(trim_group, schema)
+
+
+def _trim_values(values, counts, k: float, integral: bool, max_rounds: int) -> list:
+    """Trim one group's (value, count) pairs until stable; see ``iterative_trim``."""
+    values = values.astype(object if integral else np.float64)
+    counts = counts.astype(np.int64)
+    rounds = 0
+    for _ in range(max_rounds):
+        n = int(counts.sum())
+        if n == 0:
+            return [rounds, 0, None, None, None, None]
+        total = sum(int(v) * int(c) for v, c in zip(values, counts)) if integral else float(np.dot(values, counts))
+        mean = total / n
+        if n < 2:
+            return [rounds, n, mean, None, None, None]
+        as_float = values.astype(np.float64)
+        stddev = math.sqrt(float(np.sum(counts * (as_float - mean) ** 2)) / (n - 1))
+        lower, upper = mean - k * stddev, mean + k * stddev
+        keep = (as_float > lower) & (as_float < upper)
+        if keep.all():
+            return [rounds, n, mean, stddev, lower, upper]
+        rounds += 1
+        values, counts = values[keep], counts[keep]
+    raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
+
+
+def iterative_trim_by_rounds(df: DataFrame, value: str, by: Columns, k: float = 3.0, max_rounds: int = 10_000) -> DataFrame:
+    """``iterative_trim`` with every round a distributed job, for groups of any width.
+
+    The rounds run on the table of distinct (group, value, count).  Each
+    group also carries a marker row (NULL value, count 0) holding its round
+    count, so a group whose values are all trimmed keeps its row.  Every
+    round's table is written under the shared checkpoint folder, which cuts
+    the plan's lineage.  ``max_rounds`` only guards against a runaway loop:
+    each removing round drops at least one distinct value, so the loop ends.
     """
     spark = df.sparkSession
     keys = _by(by)

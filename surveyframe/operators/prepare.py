@@ -2,9 +2,19 @@
 
 ``enrich`` replaces code columns by lookup attributes with inner joins, as an
 analyst joining code lists would: unmatched or NULL codes drop out and a code
-listed twice in a lookup repeats the fact row.  Lookups are broadcast only
-after their row count has been checked against a bound; above it, the join is
-left to Spark's planner (sort-merge, with adaptive skew splitting).
+listed twice in a lookup repeats the fact row.
+
+How a lookup is joined is decided by a size check, never by a blind hint.
+By default Spark's planner checks it: a side whose estimated size (from the
+Parquet file statistics, after pruning) is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast; a larger one is joined
+by sort-merge, and adaptive execution re-checks real sizes at run time
+(converting to a broadcast when small, splitting skewed partitions when
+not).  Code lists of provinces and cantons have tens to hundreds of rows, so
+they are broadcast and the fact table is never shuffled for enrichment.
+Passing ``max_broadcast_rows`` adds an exact check instead: the lookup is
+counted (reading at most that many rows plus one) and broadcast only under
+the bound.
 """
 
 from __future__ import annotations
@@ -15,8 +25,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups with at most this many rows are broadcast to every task.  Code
-# lists of provinces and cantons have tens to hundreds of rows.
+# Default bound of the exact size check: lookups with at most this many rows
+# may be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
@@ -58,7 +68,7 @@ def enrich(
     facts: DataFrame,
     lookups: Sequence[Lookup],
     drop_codes: bool = True,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join each lookup in turn and (by default) drop the code columns.
 
@@ -75,7 +85,8 @@ def enrich(
         extra = [c for c in lookup.table.columns if c != lookup.lookup_key and c not in taken]
         key_alias = f"__lookup_key_{i}"
         side = lookup.table.select(F.col(lookup.lookup_key).alias(key_alias), *extra)
-        side = sized_broadcast(side, max_broadcast_rows)
+        if max_broadcast_rows is not None:
+            side = sized_broadcast(side, max_broadcast_rows)
         out = out.join(side, F.col(lookup.fact_key) == F.col(key_alias), "inner").drop(key_alias)
         attribute_cols.extend(extra)
     return out.select(*kept_fact_cols, *attribute_cols)

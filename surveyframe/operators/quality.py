@@ -5,7 +5,9 @@
 * ``duplicate_keys``     -- lookup codes listed more than once (they multiply fact rows).
 
 Each is one or two grouped aggregations with map-side combining; a key
-holding a large share of the rows is reduced before it is shuffled.
+holding a large share of the rows is reduced before it is shuffled.  The
+lookup key lists are joined as ``enrich`` joins lookups: broadcast when
+Spark's size check finds them small.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyframe.operators.prepare import Lookup, sized_broadcast
+from surveyframe.operators.prepare import Lookup
 
 
 def duplicate_records(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -46,7 +48,7 @@ def unmatched_codes(facts: DataFrame, lookups: Sequence[Lookup], flags: Sequence
     for i, (lookup, flag) in enumerate(zip(lookups, flags)):
         alias = f"__known_{i}"
         keys = lookup.table.select(F.col(lookup.lookup_key).alias(alias)).distinct()
-        out = out.join(sized_broadcast(keys), F.col(lookup.fact_key) == F.col(alias), "left")
+        out = out.join(keys, F.col(lookup.fact_key) == F.col(alias), "left")
         flag_cols.append(F.col(alias).isNull().alias(flag))
     codes = [lookup.fact_key for lookup in lookups]
     flagged = out.select(*codes, *flag_cols)

@@ -75,10 +75,11 @@ TAILED = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=TAILED)
-def test_iterative_trim_matches_brute_force(spark, rows):
+@given(rows=TAILED, per_task=st.sampled_from([0, 1000]))
+def test_iterative_trim_matches_brute_force(spark, rows, per_task):
+    # per_task 0 forces the distributed rounds, 1000 the one-task-per-group path
     df = spark.createDataFrame(rows, "g string, v int")
-    got = {r.g: r for r in iterative_trim(df, "v", "g").collect()}
+    got = {r.g: r for r in iterative_trim(df, "v", "g", max_values_per_task=per_task).collect()}
     for g in {g for g, _ in rows}:
         rounds, kept = _trim_brute_force([v for h, v in rows if h == g])
         row = got[g]

@@ -259,7 +259,7 @@ q AS (SELECT etnia, min(v) FILTER (WHERE cum * 4 >= n) AS q1, min(v) FILTER (WHE
 m AS (SELECT etnia, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS vmin, max(v) AS vmax
       FROM vals GROUP BY etnia)
 SELECT m.etnia, m.n, m.mean, m.stddev, m.vmin AS "min", q.q1, q.median, q.q3, m.vmax AS "max"
-FROM m LEFT JOIN q ON m.etnia = q.etnia"""
+FROM m LEFT JOIN q ON m.etnia IS NOT DISTINCT FROM q.etnia"""
 
 
 def _bounds_sql(ctes: str, source: str, measure: str) -> str:

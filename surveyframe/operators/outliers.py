@@ -4,8 +4,11 @@ Bounds are aggregated once per group (partial aggregation absorbs skewed
 groups) and joined back to the rows; a window over raw rows by group would
 instead send the largest group to a single task.  The join is null-safe so
 a NULL group keeps its rows.  When the caller names the groups, the bounds
-table has a proven size (one row per named group) and is broadcast;
-otherwise adaptive execution picks the join at run time.
+table has a proven size (one row per named group) and is broadcast.
+Otherwise the bounds are first written as a small table under the shared
+checkpoint folder, so Spark's planner checks their real size: a few rows
+are broadcast, and only a huge number of groups falls back to a shuffled
+join (never the fact table shuffled by a skewed group key for nothing).
 
 Both selections are strict: a value on a bound, a NULL value and any value
 of a group whose bounds are NULL (fewer than two values) are in neither.
@@ -52,6 +55,11 @@ def _with_bounds(
     )
     if groups is not None and len(keys) == 1:
         renamed = F.broadcast(renamed.where(F.col(f"__b_{keys[0]}").isin(list(groups))))
+    else:
+        spark = df.sparkSession
+        path = work_dir(spark, "bounds")
+        renamed.write.parquet(path)
+        renamed = spark.read.parquet(path)
     condition = None
     for c in keys:
         term = F.col(c).eqNullSafe(F.col(f"__b_{c}"))

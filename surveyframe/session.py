@@ -17,8 +17,12 @@ from pyspark.sql import SparkSession
 
 # Settings every analysis session should carry: adaptive execution (runtime
 # partition coalescing, skew-join splitting, broadcast conversion), ANSI
-# arithmetic and a fixed time zone for delivery timestamps.
+# arithmetic, a fixed time zone for delivery timestamps, and streaming state
+# kept in RocksDB (on local disk, checkpointed) rather than in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

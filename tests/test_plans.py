@@ -57,3 +57,24 @@ def test_crosstab_is_one_aggregation_without_pivot(spark, sf0001):
 def test_top_k_limits_per_group_before_sorting_output(spark, sf0001):
     plan = plan_of(early.raw8_top_occupations(spark, sf0001))
     assert "WindowGroupLimit" in plan or "Window" in plan
+
+
+def persons_scans(plan: str) -> int:
+    """Parquet scans of the person table in a formatted plan."""
+    return len(re.findall(r"\(\d+\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location: [^\n]*persons\.parquet", plan))
+
+
+@pytest.mark.parametrize(
+    "fn,scans",
+    [
+        (early.raw8_low_income_share, 1),
+        (early.raw8_top_occupations, 1),
+        (final.income_summary, 1),
+        (final.occupation_counts, 1),
+        (final.income_outliers_by_province, 2),
+        (middle.raw3_income_trimmed, 2),
+    ],
+    ids=lambda x: getattr(x, "__name__", str(x)),
+)
+def test_fact_table_scans(spark, sf0001, fn, scans):
+    assert persons_scans(plan_of(fn(spark, sf0001))) == scans

@@ -1,8 +1,8 @@
-"""Analyses of the early draft: each of the eight ethnic groups, no lookups.
+"""Per-group analyses of the eight ethnic groups, no lookups joined.
 
 Input is ``raw8`` (persons whose group is exactly one of the eight labels).
-The draft asked each question once per group; here every result is one
-grouped plan, and rankings carry their group and rank on every row.
+Every result is one grouped plan over all eight groups, and rankings carry
+their group and rank on every row.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Analyses of the final study: four ethnic groups over the enriched survey.
+"""Analyses of the four largest ethnic groups over the enriched survey.
 
 Input is ``geo4`` (persons with province and canton names, restricted to the
 four largest groups) unless stated.  Cross-tables have one column per group

@@ -10,7 +10,7 @@ below the lookup joins into the Parquet scan.
 
 Each analysis is a function of ``SurveyInputs``; the ``analysis`` decorator
 also lets it be called as ``fn(spark, base_dir)`` on the tables stored in
-``base_dir``.  A notebook-style run builds one ``SurveyInputs`` whose
+``base_dir``.  A run of many analyses builds one ``SurveyInputs`` whose
 enriched table has been written once, and passes it to every analysis.
 """
 
@@ -59,7 +59,7 @@ def enrich_persons(persons_df: DataFrame, provinces: DataFrame, cantons: DataFra
     """Persons with province and canton names in place of their codes.
 
     The canton list's own province column is ignored: the join is on the
-    canton code alone, as in the published analysis.
+    canton code alone.
     """
     return enrich(
         persons_df,

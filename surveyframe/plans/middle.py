@@ -1,4 +1,4 @@
-"""Analyses of the middle draft: three ethnic groups, no lookups joined.
+"""Analyses of three ethnic groups, no lookups joined.
 
 Input is ``raw3`` (persons of groups 1, 5 and 6, NULL and unmatched codes
 kept).  Cross-tables have one column per group (``indigena``, ``montubio``,

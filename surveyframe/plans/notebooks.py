@@ -1,10 +1,10 @@
 """Each study run end to end, writing all of its result tables.
 
-* ``eda_final_notebook``  -- loads the person file and the two code lists (from
+* ``eda_final_notebook``  -- the four-group study over the enriched survey: loads the person file and the two code lists (from
   their delimited files, header and inferred types), writes the enriched
   table once, publishes it for SQL and writes the 34 results over it.
-* ``eda_middle_notebook`` -- the 21 results over three groups, no lookups.
-* ``eda_early_notebook``  -- the 12 per-group results over eight groups.
+* ``eda_middle_notebook`` -- the three-group study: 21 results, no lookups.
+* ``eda_early_notebook``  -- the eight-group study: 12 per-group results.
 
 Every result is written as Parquet under one run folder (in the session's
 shared checkpoint folder); the returned catalogue lists each result table
@@ -114,7 +114,7 @@ def write_results(
 
 
 def eda_final_notebook(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load, enrich once, then write the 34 results of the final study."""
+    """Load, enrich once, then write the 34 results of the four-group study."""
     root = work_dir(spark, "eda_final")
     lookup_lines = read_table(spark, base_dir, "lookup_lines")
     provinces = load_lookup_file(spark, lookup_lines, PROVINCE_FILE, ";")
@@ -126,14 +126,14 @@ def eda_final_notebook(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def eda_middle_notebook(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 21 results of the middle draft over three groups."""
+    """The 21 results of the three-group study."""
     inputs = SurveyInputs(spark, base_dir)
     root = work_dir(spark, "eda_middle")
     return write_results(spark, inputs, MIDDLE_RESULTS, f"{root}/results").withColumn("study", F.lit("middle"))
 
 
 def eda_early_notebook(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 12 per-group results of the early draft over eight groups."""
+    """The 12 per-group results of the eight-group study."""
     inputs = SurveyInputs(spark, base_dir)
     root = work_dir(spark, "eda_early")
     return write_results(spark, inputs, EARLY_RESULTS, f"{root}/results").withColumn("study", F.lit("early"))

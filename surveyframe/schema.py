@@ -63,7 +63,7 @@ ETHNIC_GROUPS = [
     "8 - Otro",
 ]
 
-# The four most frequent groups studied by the final analysis, with the
+# The four most frequent groups, studied over the enriched survey, with the
 # short column names their cross-table columns carry.
 FOUR_GROUPS = {
     "indigena": "1 - Indígena",
@@ -72,7 +72,7 @@ FOUR_GROUPS = {
     "blanco": "7 - Blanco",
 }
 
-# The three groups studied by the middle draft.
+# The three groups studied without lookups.
 THREE_GROUPS = {
     "indigena": "1 - Indígena",
     "montubio": "5 - Montubio",

@@ -42,17 +42,19 @@ def survey_tsv_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write well-formed lines as typed rows and malformed lines apart, under ``root``.
+    """Write well-formed lines as typed rows and malformed lines apart, in one pass.
 
-    Lines are parsed and checked once into a staging table; the two outputs
-    are then cheap column reads of it.  (Filtering the lazy check directly
-    would make the optimizer re-parse every field inside the filter.)
-    Returns (typed, quarantine), both read back from their tables.
+    Every data line is parsed and checked once and written under ``root``
+    into ``status=typed`` or ``status=quarantine`` (a quarantined line keeps
+    its typed fields too, for chasing the defect).  Returns (typed rows,
+    quarantine report), both read back from the written table.
     """
-    staged = write_table(spark, checked_lines(lines), f"{root}/checked")
-    good = staged.where(F.col("reason").isNull()).select("file_name", "line_no", *PERSON_SCHEMA.fieldNames())
-    bad = staged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return write_table(spark, good, f"{root}/typed"), write_table(spark, bad, f"{root}/quarantine")
+    status = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
+    checked_lines(lines).withColumn("status", status).write.partitionBy("status").parquet(root)
+    table = spark.read.parquet(root)
+    typed = table.where(F.col("status") == "typed").select("file_name", "line_no", *PERSON_SCHEMA.fieldNames())
+    quarantine = table.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return typed, quarantine
 
 
 def survey_tsv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Each study run end to end, writing all of its result tables.
 
-* ``eda_final_notebook``  -- the four-group study over the enriched survey: loads the person file and the two code lists (from
-  their delimited files, header and inferred types), writes the enriched
-  table once, publishes it for SQL and writes the 34 results over it.
+* ``eda_final_notebook``  -- the four-group study over the enriched survey:
+  loads the person file and the two code lists (from their delimited files,
+  header and inferred types), writes the enriched table once, publishes it
+  for SQL and writes the 34 results over it.
 * ``eda_middle_notebook`` -- the three-group study: 21 results, no lookups.
 * ``eda_early_notebook``  -- the eight-group study: 12 per-group results.
 

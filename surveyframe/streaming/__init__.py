@@ -1,0 +1 @@
+"""Structured Streaming jobs: delivery ingestion, quarantine and monthly aggregates."""

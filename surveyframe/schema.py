@@ -33,6 +33,41 @@ PERSON_SCHEMA = T.StructType(
 )
 PERSON_COLUMNS = [f.name for f in PERSON_SCHEMA.fields]
 
+# Declared schemas of the stored survey tables, so reading them needs no
+# schema inference (no job to read file footers before the query runs).
+TABLE_SCHEMAS = {
+    "persons": PERSON_SCHEMA,
+    "provinces": T.StructType(
+        [
+            T.StructField("provincia", T.IntegerType(), True),
+            T.StructField("nomProvincia", T.StringType(), True),
+            T.StructField("region", T.StringType(), True),
+        ]
+    ),
+    "cantons": T.StructType(
+        [
+            T.StructField("codigoCanton", T.IntegerType(), True),
+            T.StructField("nomCanton", T.StringType(), True),
+            T.StructField("provincia", T.IntegerType(), True),
+        ]
+    ),
+    "survey_lines": T.StructType(
+        [
+            T.StructField("file_name", T.StringType(), True),
+            T.StructField("line_no", T.LongType(), True),
+            T.StructField("received_at", T.TimestampType(), True),
+            T.StructField("line", T.StringType(), True),
+        ]
+    ),
+    "lookup_lines": T.StructType(
+        [
+            T.StructField("file_name", T.StringType(), True),
+            T.StructField("line_no", T.IntegerType(), True),
+            T.StructField("line", T.StringType(), True),
+        ]
+    ),
+}
+
 # Column roles.
 GROUP = "etnia"
 INCOME = "ingreso_laboral"

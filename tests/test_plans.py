@@ -78,3 +78,14 @@ def persons_scans(plan: str) -> int:
 )
 def test_fact_table_scans(spark, sf0001, fn, scans):
     assert persons_scans(plan_of(fn(spark, sf0001))) == scans
+
+
+@pytest.mark.parametrize("fn", ANALYSES, ids=lambda f: f.__name__)
+def test_building_a_plan_starts_no_job(spark, sf0001, fn):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan-building", "plans only")
+    try:
+        fn(spark, sf0001)
+        assert list(tracker.getJobIdsForGroup("plan-building")) == []
+    finally:
+        spark.sparkContext.setJobGroup("", "")

@@ -4,13 +4,15 @@ Statistics skip NULL measures.  Counting, extremes, means and deviations are
 plain Spark aggregates with partial (map-side) aggregation, so a group
 holding a third of all rows costs no more than any other.
 
-Exact quartiles are computed from a pre-aggregated table of
-(group, value, count): the raw rows are first reduced to distinct values per
-group (a map-side combine, shuffled on group and value, which spreads even a
-hot group over many tasks).  Only that reduced table is then ordered per
-group to find cumulative counts.  Its size is bounded by the number of
-distinct values of the measure (dollar incomes, ages), not by the rows.
-For measures with unbounded distinct values use ``approx_quartiles``.
+Exact quartiles need, for every value, how many values of its group lie at
+or below it.  The raw rows are first reduced to a table of distinct
+(group, value, count) with a map-side combine.  That table is then range
+partitioned on (group, value) into pieces of bounded size; running counts
+are taken within each piece, and each piece's offset (the count of its
+group's values in earlier pieces) comes from a small table with one row per
+(piece, group).  No task ever holds a whole group, however large, and no
+step depends on how many distinct values a group has.  ``approx_quartiles``
+gives mergeable-sketch quartiles when exactness is not needed.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surveyframe.functions.numbers import round_half_up
 
@@ -68,41 +71,74 @@ def value_counts(df: DataFrame, value: str, by: Columns, count_name: str = "cnt"
     return df.groupBy(*_by(by), value).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    condition = None
+    for c in keys:
+        term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
+        condition = term if condition is None else condition & term
+    return left.join(renamed, condition, "inner").drop(*[f"__r_{c}" for c in keys])
+
+
+def cumulative_counts(counts: DataFrame, value: str, by: Columns, pieces: int | None = None) -> DataFrame:
+    """Add to (group, value, cnt) rows the running count and size of their group.
+
+    Output: the group columns, ``value``, ``cnt``, ``cum`` (rows of the group
+    whose value is at most this one), ``n`` (rows of the group with a value)
+    and ``mean`` (the group's exact mean).  NULL values count in neither.
+
+    The rows are range partitioned on (group, value) into ``pieces`` parts
+    (default: ``spark.sql.shuffle.partitions``); running counts are taken
+    within each piece and shifted by the counts of the group's earlier
+    pieces, read from a table of one row per (piece, group).
+    """
+    keys = _by(by)
+    spark = counts.sparkSession
+    n_pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(value)
+    known = F.when(v.isNotNull(), F.col("cnt"))
+    integral = isinstance(counts.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    weighted = F.when(v.isNotNull(), (v.cast("decimal(38,0)") if integral else v) * F.col("cnt"))
+    ranged = counts.repartitionByRange(n_pieces, *keys, value).withColumn("__piece", F.spark_partition_id())
+    within = Window.partitionBy("__piece", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__local", F.sum(known).over(within))
+    per_piece = local.groupBy("__piece", *keys).agg(F.sum(known).alias("__t"), F.sum(weighted).alias("__s"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.sum("__t").over(group)
+    offsets = per_piece.select(
+        "__piece",
+        *keys,
+        F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__offset"),
+        n.alias("n"),
+        (F.sum("__s").over(group).cast("double") / n).alias("mean"),
+    )
+    joined = _null_safe_join(local, offsets, ["__piece", *keys])
+    return joined.select(*keys, value, "cnt", (F.col("__local") + F.col("__offset")).alias("cum"), "n", "mean")
+
+
 def summary(df: DataFrame, value: str, by: Columns) -> DataFrame:
     """n, mean, stddev, min, q1, median, q3, max per group, quartiles exact.
 
     A quartile at p is the smallest value v with at least p*n values <= v
     (no interpolation: the median of 1, 2, 3, 4 is 2).  Every group present
     in ``df`` gets a row; with no non-NULL value, n is 0 and the rest NULL.
+    One pass over ``df``; see the module notes on how no group lands in one task.
     """
     keys = _by(by)
-    v = F.col(value)
-    known = v.isNotNull()
-    counts = value_counts(df, value, keys, "cnt")
-    whole = Window.partitionBy(*keys)
-    running = whole.orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cnt = F.when(known, F.col("cnt"))
-    n_all = F.sum(cnt).over(whole)
-    exact_sum = F.sum(F.when(known, v.cast("decimal(38,0)") * F.col("cnt"))).over(whole)
-    with_ranks = counts.select(
-        *keys,
-        v.alias("v"),
-        cnt.alias("cnt"),
-        n_all.alias("n_all"),
-        (exact_sum.cast("double") / n_all).alias("mean_all"),
-        F.sum(cnt).over(running).alias("cum"),
-    )
-    cv, cum, n = F.col("v"), F.col("cum"), F.col("n_all")
+    ranked = cumulative_counts(value_counts(df, value, keys, "cnt"), value, keys)
+    cv, cum, n = F.col(value), F.col("cum"), F.col("n")
 
     def smallest_reaching(num: int, den: int) -> Column:
         # smallest v with cum >= (num/den) * n, in exact integer arithmetic
         return F.min(F.when(cum * den >= n * num, cv))
 
-    deviation = F.sum(F.col("cnt") * F.pow(cv - F.col("mean_all"), 2))
+    known_cnt = F.when(cv.isNotNull(), F.col("cnt"))
+    deviation = F.sum(known_cnt * F.pow(cv - F.col("mean"), 2))
     n_out = F.coalesce(F.max(n), F.lit(0).cast("long"))
-    return with_ranks.groupBy(*keys).agg(
+    return ranked.groupBy(*keys).agg(
         n_out.alias("n"),
-        F.max("mean_all").alias("mean"),
+        F.max("mean").alias("mean"),
         F.when(n_out >= 2, F.sqrt(deviation / (n_out - 1))).alias("stddev"),
         F.min(cv).alias("min"),
         smallest_reaching(1, 4).alias("q1"),

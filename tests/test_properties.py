@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.operators.outliers import iterative_trim
 from surveyframe.operators.pivots import crosstab
-from surveyframe.operators.stats import approx_quartiles, summary
+from surveyframe.operators.stats import approx_quartiles, cumulative_counts, summary
 
 GROUPS = st.sampled_from(["a", "b", "c", None])
 VALUES = st.one_of(st.none(), st.integers(min_value=-50, max_value=50))
@@ -100,3 +100,19 @@ def test_approx_quartiles_rank_error(spark):
         exact_rank = math.ceil(p * n)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
         assert min(abs(r - exact_rank) for r in ranks) <= math.ceil(n / 100)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    values=st.lists(st.one_of(st.none(), st.integers(-30, 30)), min_size=1, max_size=120),
+    pieces=st.integers(1, 9),
+)
+def test_running_counts_cross_range_pieces(spark, values, pieces):
+    rows = [("hot" if i % 5 else None, v) for i, v in enumerate(values)]
+    counts = spark.createDataFrame(rows, "g string, v int").groupBy("g", "v").count().withColumnRenamed("count", "cnt")
+    got = {(r.g, r.v): (r.cum, r.n) for r in cumulative_counts(counts, "v", "g", pieces=pieces).collect()}
+    for (g, v), (cum, n) in got.items():
+        known = [x for h, x in rows if h == g and x is not None]
+        assert n == (len(known) or None)
+        if v is not None:
+            assert cum == sum(1 for x in known if x <= v)

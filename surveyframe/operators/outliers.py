@@ -21,11 +21,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surveyframe.operators.stats import Columns, _by
+from surveyframe.operators.stats import Columns, _by, null_safe_join
 from surveyframe.session import work_dir
 
 
@@ -194,56 +194,67 @@ def iterative_trim_by_rounds(df: DataFrame, value: str, by: Columns, k: float =
     """``iterative_trim`` with every round a distributed job, for groups of any width.
 
     The rounds run on the table of distinct (group, value, count).  Each
-    group also carries a marker row (NULL value, count 0) holding its round
-    count, so a group whose values are all trimmed keeps its row.  Every
-    round's table is written under the shared checkpoint folder, which cuts
-    the plan's lineage.  ``max_rounds`` only guards against a runaway loop:
-    each removing round drops at least one distinct value, so the loop ends.
+    round aggregates the groups' moments (partial aggregation, so no task
+    holds a whole group), joins them back to the values to get deviations
+    and bounds, keeps the values inside, and compares the groups' counts
+    before and after.  Only per-group tables (one row per group) are joined
+    back.  Every round's tables are written under the shared checkpoint
+    folder, which cuts the plan's lineage.  ``max_rounds`` only guards
+    against a runaway loop: each removing round drops at least one distinct
+    value, so the loop ends.
     """
     spark = df.sparkSession
     keys = _by(by)
     v = F.col(value)
-    value_type = df.schema[value].dataType
-    counted = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    markers = counted.groupBy(*keys).agg(F.lit(None).cast(value_type).alias(value), F.lit(0).cast("long").alias("cnt"))
-    current = counted.unionByName(markers).withColumn("rounds", F.lit(0))
-    whole = Window.partitionBy(*keys)
-    cnt = F.col("cnt")
     # an integral measure is summed exactly, so the mean is correctly rounded
-    weighted = v.cast("decimal(38,0)") * cnt if _integral(value_type) else v * cnt
+    weighted = (v.cast("decimal(38,0)") if _integral(df.schema[value].dataType) else v) * F.col("cnt")
     root = work_dir(spark, "iterative_trim")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    counted = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    values = written(counted, "values-00000")
+    rounds = written(values.groupBy(*keys).agg(F.lit(0).alias("rounds")), "rounds-00000")
     for r in range(max_rounds):
-        n = F.sum(cnt).over(whole)
-        scored = current.select(
-            *keys, value, "cnt", "rounds", n.alias("n"), F.try_divide(F.sum(weighted).over(whole).cast("double"), n).alias("mean")
+        moments = values.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.sum(weighted).alias("s1"))
+        moments = moments.select(*keys, "n", (F.col("s1").cast("double") / F.col("n")).alias("mean"))
+        spread = null_safe_join(values, moments, keys).groupBy(*keys).agg(
+            F.max("n").alias("n"),
+            F.max("mean").alias("mean"),
+            F.sum(F.col("cnt") * F.pow(v - F.col("mean"), 2)).alias("m2"),
         )
-        m2 = F.sum(cnt * F.pow(v - F.col("mean"), 2)).over(whole)
-        stddev = F.when(F.col("n") >= 2, F.sqrt(m2 / (F.col("n") - 1)))
-        scored = scored.withColumn("stddev", stddev)
-        scored = scored.withColumn("lower", F.col("mean") - F.lit(k) * F.col("stddev"))
-        scored = scored.withColumn("upper", F.col("mean") + F.lit(k) * F.col("stddev"))
-        keep = v.isNull() | (F.col("n") < 2) | ((v > F.col("lower")) & (v < F.col("upper")))
-        scored = scored.withColumn("keep", keep)
-        removed = F.sum(F.when(~F.col("keep"), cnt).otherwise(0)).over(whole)
-        scored = scored.withColumn("removed", removed)
-        scored = scored.withColumn("rounds", F.col("rounds") + F.when(F.col("removed") > 0, 1).otherwise(0))
-        path = f"{root}/round-{r:05d}"
-        scored.write.parquet(path)
-        scored = spark.read.parquet(path)
-        if not scored.where(F.col("removed") > 0).limit(1).count():
+        stddev = F.when(F.col("n") >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1)))
+        stats = spread.select(*keys, "n", "mean", stddev.alias("stddev"))
+        stats = stats.withColumn("lower", F.col("mean") - F.lit(k) * F.col("stddev"))
+        stats = written(stats.withColumn("upper", F.col("mean") + F.lit(k) * F.col("stddev")), f"stats-{r:05d}")
+        keep = (F.col("n") < 2) | ((v > F.col("lower")) & (v < F.col("upper")))
+        kept = written(null_safe_join(values, stats, keys).where(keep).select(*keys, value, "cnt"), f"values-{r + 1:05d}")
+        after = kept.groupBy(*keys).agg(F.sum("cnt").alias("n_after"))
+        compared = null_safe_join(stats.select(*keys, "n"), after, keys, "left")
+        removed = compared.where(F.col("n") > F.coalesce(F.col("n_after"), F.lit(0))).select(*keys)
+        removed = written(removed.withColumn("removed", F.lit(1)), f"removed-{r:05d}")
+        if not removed.limit(1).count():
             break
-        current = scored.where("keep").select(*keys, value, "cnt", "rounds")
+        bumped = null_safe_join(rounds, removed, keys, "left")
+        rounds = written(
+            bumped.select(*keys, (F.col("rounds") + F.coalesce(F.col("removed"), F.lit(0))).alias("rounds")),
+            f"rounds-{r + 1:05d}",
+        )
+        values = kept
     else:
         raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
-    final = scored.groupBy(*keys).agg(
-        F.max("rounds").cast("int").alias("rounds"),
-        F.max("n").cast("long").alias("n"),
-        F.max("mean").alias("mean"),
-        F.max("stddev").alias("stddev"),
-        F.max("lower").alias("lower"),
-        F.max("upper").alias("upper"),
+    final = null_safe_join(rounds, stats, keys, "left")
+    return final.select(
+        *keys,
+        F.col("rounds").cast("int").alias("rounds"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "mean",
+        "stddev",
+        "lower",
+        "upper",
     )
-    return final
 
 
 def _integral(data_type: T.DataType) -> bool:

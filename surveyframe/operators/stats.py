@@ -71,13 +71,14 @@ def value_counts(df: DataFrame, value: str, by: Columns, count_name: str = "cnt"
     return df.groupBy(*_by(by), value).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL; the keys appear once, from ``left``."""
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in keys], *[c for c in right.columns if c not in keys])
     condition = None
     for c in keys:
         term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
         condition = term if condition is None else condition & term
-    return left.join(renamed, condition, "inner").drop(*[f"__r_{c}" for c in keys])
+    return left.join(renamed, condition, how).drop(*[f"__r_{c}" for c in keys])
 
 
 def cumulative_counts(counts: DataFrame, value: str, by: Columns, pieces: int | None = None) -> DataFrame:
@@ -113,7 +114,7 @@ def cumulative_counts(counts: DataFrame, value: str, by: Columns, pieces: int |
         n.alias("n"),
         (F.sum("__s").over(group).cast("double") / n).alias("mean"),
     )
-    joined = _null_safe_join(local, offsets, ["__piece", *keys])
+    joined = null_safe_join(local, offsets, ["__piece", *keys])
     return joined.select(*keys, value, "cnt", (F.col("__local") + F.col("__offset")).alias("cum"), "n", "mean")
 
 

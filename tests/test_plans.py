@@ -59,9 +59,18 @@ def test_top_k_limits_per_group_before_sorting_output(spark, sf0001):
     assert "WindowGroupLimit" in plan or "Window" in plan
 
 
-def persons_scans(plan: str) -> int:
-    """Parquet scans of the person table in a formatted plan."""
-    return len(re.findall(r"\(\d+\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location: [^\n]*persons\.parquet", plan))
+def executed_persons_scans(df) -> int:
+    """Parquet scans of the person table in the plan Spark actually ran.
+
+    The query is run first; adaptive execution then reports its final plan,
+    where an exchange computed once and read twice shows as ``ReusedExchange``.
+    """
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    return len([line for line in final.splitlines() if "FileScan parquet" in line and "persons.parquet" in line])
 
 
 @pytest.mark.parametrize(
@@ -77,7 +86,7 @@ def persons_scans(plan: str) -> int:
     ids=lambda x: getattr(x, "__name__", str(x)),
 )
 def test_fact_table_scans(spark, sf0001, fn, scans):
-    assert persons_scans(plan_of(fn(spark, sf0001))) == scans
+    assert executed_persons_scans(fn(spark, sf0001)) == scans
 
 
 @pytest.mark.parametrize("fn", ANALYSES, ids=lambda f: f.__name__)

@@ -3,6 +3,7 @@
 * ``duplicate_records``  -- keys held by several rows, and how many distinct versions.
 * ``unmatched_codes``    -- fact rows an inner lookup join would silently drop.
 * ``duplicate_keys``     -- lookup codes listed more than once (they multiply fact rows).
+* ``label_variants``     -- category labels that split one category by spelling.
 
 Each is one or two grouped aggregations with map-side combining; a key
 holding a large share of the rows is reduced before it is shuffled.  The
@@ -14,7 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.operators.prepare import Lookup
@@ -65,3 +67,30 @@ def duplicate_keys(lookup: DataFrame, key: str, name: str) -> DataFrame:
         F.count_distinct(name).alias("n_names"),
     )
     return per_key.where(F.col("n_rows") >= 2)
+
+
+@F.pandas_udf("string")
+def canonical_label(labels: pd.Series) -> pd.Series:
+    """Unicode NFC form, surrounding spaces removed, lower case."""
+    return labels.str.normalize("NFC").str.strip(" ").str.lower()
+
+
+def label_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Category labels that differ only in accent form, surrounding spaces or case.
+
+    Each (column, label) pair is counted first (a map-side combine over all
+    rows); only those distinct labels, a small table, are normalised (Spark
+    has no built-in Unicode normalisation) and grouped by their canonical
+    form.  One row per label whose canonical form is shared by another label
+    of the same column: column_name, label, canonical, n_rows, n_variants.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label")) for c in columns])
+    )
+    labels = df.select(pairs.alias("pair")).select("pair.column_name", "pair.label").where(F.col("label").isNotNull())
+    counted = labels.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed = counted.withColumn("canonical", canonical_label(F.col("label")))
+    same = Window.partitionBy("column_name", "canonical")
+    return keyed.withColumn("n_variants", F.count(F.lit(1)).over(same)).where(F.col("n_variants") > 1).select(
+        "column_name", "label", "canonical", "n_rows", "n_variants"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surveyframe import schema as S
 from surveyframe.operators.prepare import Lookup
-from surveyframe.operators.quality import duplicate_keys, duplicate_records, unmatched_codes
+from surveyframe.operators.quality import duplicate_keys, duplicate_records, label_variants, unmatched_codes
 from surveyframe.plans.inputs import SurveyInputs, analysis
 
 
@@ -67,3 +67,30 @@ FROM provinces GROUP BY provincia HAVING count(*) >= 2
 UNION ALL
 SELECT 'cantons' AS lookup, codigoCanton AS code, count(*) AS n_rows, count(DISTINCT nomCanton) AS n_names
 FROM cantons GROUP BY codigoCanton HAVING count(*) >= 2"""
+
+
+# Categorical person columns whose labels are checked for spelling variants.
+CATEGORY_COLUMNS = [
+    S.AREA, S.GENDER, "estado_civil", S.EDUCATION, S.GROUP, "condicion_actividad", S.SECTOR, S.OCCUPATION, S.INDUSTRY,
+]
+
+
+@analysis
+def category_label_variants(inp: SurveyInputs) -> DataFrame:
+    """Labels of one category spelled differently (accent form, spaces, case), with row counts.
+
+    Every analysis matches labels exactly, so such variants form categories
+    of their own; this report shows which ones and how many rows they hold.
+    """
+    return label_variants(inp.persons, CATEGORY_COLUMNS).orderBy("column_name", "canonical", "label")
+
+
+CATEGORY_LABEL_VARIANTS_SQL = (
+    "WITH pairs AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS label FROM persons" for c in CATEGORY_COLUMNS)
+    + """),
+counted AS (SELECT column_name, label, count(*) AS n_rows FROM pairs WHERE label IS NOT NULL GROUP BY 1, 2),
+keyed AS (SELECT *, lower(trim(nfc_normalize(label), ' ')) AS canonical FROM counted),
+grouped AS (SELECT *, count(*) OVER (PARTITION BY column_name, canonical) AS n_variants FROM keyed)
+SELECT column_name, label, canonical, n_rows, n_variants FROM grouped WHERE n_variants > 1"""
+)

@@ -12,6 +12,7 @@ from surveyframe.operators.frequencies import labelled_share, share, top_k
 from surveyframe.operators.outliers import sigma_bounds, trim, trimmed_describe, upper_outliers
 from surveyframe.operators.pivots import crosstab, crosstab_discovered, pivot_aggregate
 from surveyframe.operators.prepare import Lookup, enrich
+from surveyframe.operators.quality import label_variants
 from surveyframe.operators.stats import describe, summary
 
 
@@ -174,3 +175,18 @@ def test_summary_quartile_rule_matches_brute_force(spark):
     n = len(ordered)
     expected = [ordered[math.ceil(p * n) - 1] for p in (0.25, 0.5, 0.75)]
     assert [row.q1, row.median, row.q3] == expected
+
+
+def test_label_variants_join_accent_space_and_case(spark):
+    # made-up labels for the test: one precomposed and one decomposed accent, a trailing space, capitals
+    rows = [("1 - Indígena",), ("1 - Indígena",), ("6 - Mestizo",), ("6 - Mestizo ",), ("A",), ("a",), ("B",), (None,)]
+    df = spark.createDataFrame(rows, "g string")
+    got = sorted((r.canonical, r.label, r.n_variants) for r in label_variants(df, ["g"]).collect())
+    assert got == [
+        ("1 - indígena", "1 - Indígena", 2),
+        ("1 - indígena", "1 - Indígena", 2),
+        ("6 - mestizo", "6 - Mestizo", 2),
+        ("6 - mestizo", "6 - Mestizo ", 2),
+        ("a", "A", 2),
+        ("a", "a", 2),
+    ]

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surveyframe.operators.prepare import Lookup
 
@@ -69,7 +70,7 @@ def duplicate_keys(lookup: DataFrame, key: str, name: str) -> DataFrame:
     return per_key.where(F.col("n_rows") >= 2)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_label(labels: pd.Series) -> pd.Series:
     """Unicode NFC form, surrounding spaces removed, lower case."""
     return labels.str.normalize("NFC").str.strip(" ").str.lower()

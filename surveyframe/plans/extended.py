@@ -20,7 +20,7 @@ from surveyframe import schema as S
 from surveyframe.functions.numbers import percent
 from surveyframe.operators.outliers import iterative_trim
 from surveyframe.operators.stats import approx_quartiles
-from surveyframe.plans.final import _outliers_sql, income_outlier_rows
+from surveyframe.plans.final import outliers_sql, income_outlier_rows
 from surveyframe.plans.inputs import GEO4_SQL, GEO_SQL, RAW8_SQL, SurveyInputs, analysis
 
 # Relative standard error of the distinct-id sketch: 1% keeps every
@@ -116,7 +116,7 @@ def income_outlier_profile_long(inp: SurveyInputs) -> DataFrame:
     )
 
 
-INCOME_OUTLIER_PROFILE_LONG_SQL = f"WITH {_outliers_sql('ingreso_laboral')} " + " UNION ALL ".join(
+INCOME_OUTLIER_PROFILE_LONG_SQL = f"WITH {outliers_sql('ingreso_laboral')} " + " UNION ALL ".join(
     f"SELECT '{d}' AS dimension, {d} AS category, etnia, count(*) AS n_rows FROM outliers GROUP BY {d}, etnia"
     for d in OUTLIER_PROFILE_DIMENSIONS
 )

@@ -268,7 +268,7 @@ b AS (SELECT etnia, avg({measure}) AS mean, stddev_samp({measure}) AS stddev FRO
 SELECT etnia, mean, stddev, mean - 3 * stddev AS lower, mean + 3 * stddev AS upper FROM b"""
 
 
-def _outliers_sql(measure: str) -> str:
+def outliers_sql(measure: str) -> str:
     """DuckDB CTEs ``geo``, ``geo4``, ``bounds`` and ``outliers`` for ``measure``."""
     return f"""{GEO4_SQL},
 bounds AS (SELECT etnia AS b_etnia, avg({measure}) + 3 * stddev_samp({measure}) AS upper FROM geo4 GROUP BY etnia),
@@ -303,7 +303,7 @@ def income_outliers(inp: SurveyInputs) -> DataFrame:
     return income_outlier_rows(inp)
 
 
-INCOME_OUTLIERS_SQL = f"WITH {_outliers_sql('ingreso_laboral')} SELECT * FROM outliers"
+INCOME_OUTLIERS_SQL = f"WITH {outliers_sql('ingreso_laboral')} SELECT * FROM outliers"
 
 
 @analysis
@@ -313,7 +313,7 @@ def income_outliers_min(inp: SurveyInputs) -> DataFrame:
 
 
 INCOME_OUTLIERS_MIN_SQL = (
-    f"WITH {_outliers_sql('ingreso_laboral')} SELECT etnia, min(ingreso_laboral) AS min_income "
+    f"WITH {outliers_sql('ingreso_laboral')} SELECT etnia, min(ingreso_laboral) AS min_income "
     "FROM outliers GROUP BY etnia"
 )
 
@@ -325,7 +325,7 @@ def income_outliers_by_occupation(inp: SurveyInputs) -> DataFrame:
 
 
 INCOME_OUTLIERS_BY_OCCUPATION_SQL = _sql_crosstab(
-    _outliers_sql("ingreso_laboral"), "outliers", "grupo_ocupacion", "grupo_ocupacion"
+    outliers_sql("ingreso_laboral"), "outliers", "grupo_ocupacion", "grupo_ocupacion"
 )
 
 
@@ -336,7 +336,7 @@ def income_outliers_by_education(inp: SurveyInputs) -> DataFrame:
 
 
 INCOME_OUTLIERS_BY_EDUCATION_SQL = _sql_crosstab(
-    _outliers_sql("ingreso_laboral"), "outliers", "nivel_de_instruccion", "nivel_de_instruccion"
+    outliers_sql("ingreso_laboral"), "outliers", "nivel_de_instruccion", "nivel_de_instruccion"
 )
 
 
@@ -347,7 +347,7 @@ def income_outliers_by_province(inp: SurveyInputs) -> DataFrame:
 
 
 INCOME_OUTLIERS_BY_PROVINCE_SQL = _sql_crosstab(
-    _outliers_sql("ingreso_laboral"), "outliers", "nomProvincia", "nomProvincia"
+    outliers_sql("ingreso_laboral"), "outliers", "nomProvincia", "nomProvincia"
 )
 
 
@@ -379,7 +379,7 @@ def age_outliers(inp: SurveyInputs) -> DataFrame:
     return age_outlier_rows(inp)
 
 
-AGE_OUTLIERS_SQL = f"WITH {_outliers_sql('edad')} SELECT * FROM outliers"
+AGE_OUTLIERS_SQL = f"WITH {outliers_sql('edad')} SELECT * FROM outliers"
 
 
 @analysis
@@ -388,7 +388,7 @@ def age_outliers_min(inp: SurveyInputs) -> DataFrame:
     return group_stats(age_outlier_rows(inp), S.AGE, S.GROUP, {"min_age": "min"}).orderBy(S.GROUP)
 
 
-AGE_OUTLIERS_MIN_SQL = f"WITH {_outliers_sql('edad')} SELECT etnia, min(edad) AS min_age FROM outliers GROUP BY etnia"
+AGE_OUTLIERS_MIN_SQL = f"WITH {outliers_sql('edad')} SELECT etnia, min(edad) AS min_age FROM outliers GROUP BY etnia"
 
 
 @analysis
@@ -398,7 +398,7 @@ def age_outliers_income(inp: SurveyInputs) -> DataFrame:
 
 
 AGE_OUTLIERS_INCOME_SQL = (
-    f"WITH {_outliers_sql('edad')} SELECT etnia, avg(ingreso_laboral) AS mean_income FROM outliers GROUP BY etnia"
+    f"WITH {outliers_sql('edad')} SELECT etnia, avg(ingreso_laboral) AS mean_income FROM outliers GROUP BY etnia"
 )
 
 
@@ -409,5 +409,5 @@ def age_outliers_by_education(inp: SurveyInputs) -> DataFrame:
 
 
 AGE_OUTLIERS_BY_EDUCATION_SQL = _sql_crosstab(
-    _outliers_sql("edad"), "outliers", "nivel_de_instruccion", "nivel_de_instruccion"
+    outliers_sql("edad"), "outliers", "nivel_de_instruccion", "nivel_de_instruccion"
 )

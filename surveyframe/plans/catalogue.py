@@ -21,11 +21,10 @@ from surveyframe.operators.prepare import cohort, where_all
 from surveyframe.operators.stats import describe, group_stats, summary
 from surveyframe.plans.final import summary_sql
 from surveyframe.plans.inputs import GEO_SQL, SurveyInputs, analysis
+from surveyframe.plans.sql_text import group_cells
 
 EIGHT = {label: label for label in S.ETHNIC_GROUPS}
-EIGHT_SQL_CELLS = ", ".join(
-    f"NULLIF(count(*) FILTER (WHERE etnia = '{g}'), 0) AS \"{g}\"" for g in S.ETHNIC_GROUPS
-)
+EIGHT_SQL_CELLS = group_cells(EIGHT, "count(*)", nullif_zero=True, quoted=True)
 
 
 def _low() -> Column:

@@ -14,6 +14,7 @@ from surveyframe import schema as S
 from surveyframe.operators.frequencies import labelled_share, share, top_k
 from surveyframe.operators.stats import group_stats
 from surveyframe.plans.inputs import RAW8_SQL, SurveyInputs, analysis
+from surveyframe.plans.sql_text import labelled_share_sql
 
 
 def _low():
@@ -38,12 +39,7 @@ SELECT etnia, {category}, count, rank FROM r WHERE rank <= {k}"""
 
 
 def _sql_share(condition: str, where: str = "TRUE", label: bool = True) -> str:
-    pct = f"CAST(count(*) FILTER (WHERE {condition}) AS DOUBLE) / count(*) * 100"
-    shown = ", printf('%.2f%% %s', CAST(CAST(pct AS VARCHAR) AS DECIMAL(18, 2)), etnia) AS label" if label else ""
-    return (
-        f"WITH {RAW8_SQL}, s AS (SELECT etnia, {pct} AS pct FROM raw8 WHERE {where} GROUP BY etnia) "
-        f"SELECT etnia, pct{shown} FROM s"
-    )
+    return labelled_share_sql(RAW8_SQL, "raw8", condition, where, label)
 
 
 @analysis

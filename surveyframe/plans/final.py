@@ -21,6 +21,7 @@ from surveyframe.operators.outliers import sigma_bounds, upper_outliers
 from surveyframe.operators.pivots import crosstab, pivot_aggregate
 from surveyframe.operators.stats import group_stats, summary
 from surveyframe.plans.inputs import GEO4_SQL, GEO_SQL, SurveyInputs, analysis
+from surveyframe.plans.sql_text import group_cells
 
 GROUPS = S.FOUR_GROUPS
 LABELS = list(GROUPS.values())
@@ -28,11 +29,7 @@ LABELS = list(GROUPS.values())
 
 def _sql_cells(agg: str, nullif_zero: bool = False) -> str:
     """DuckDB cells of a four-group cross-table: ``agg`` filtered per group."""
-    cells = []
-    for name, label in GROUPS.items():
-        cell = f"{agg} FILTER (WHERE etnia = '{label}')"
-        cells.append(f"NULLIF({cell}, 0) AS {name}" if nullif_zero else f"{cell} AS {name}")
-    return ", ".join(cells)
+    return group_cells(GROUPS, agg, nullif_zero)
 
 
 def _sql_crosstab(source_ctes: str, source: str, row_expr: str, row_name: str, where: str = "TRUE") -> str:

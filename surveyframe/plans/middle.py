@@ -18,6 +18,7 @@ from surveyframe.operators.pivots import crosstab, crosstab_discovered, pivot_ag
 from surveyframe.operators.stats import group_stats, summary
 from surveyframe.plans.final import summary_sql
 from surveyframe.plans.inputs import RAW3_SQL, SurveyInputs, analysis
+from surveyframe.plans.sql_text import group_cells, labelled_share_sql
 
 GROUPS = S.THREE_GROUPS
 LABELS = list(GROUPS.values())
@@ -29,11 +30,7 @@ def _low():
 
 
 def _sql_cells(agg: str, nullif_zero: bool = False) -> str:
-    cells = []
-    for name, label in GROUPS.items():
-        cell = f"{agg} FILTER (WHERE etnia = '{label}')"
-        cells.append(f"NULLIF({cell}, 0) AS {name}" if nullif_zero else f"{cell} AS {name}")
-    return ", ".join(cells)
+    return group_cells(GROUPS, agg, nullif_zero)
 
 
 def _sql_crosstab(row: str, where: str = "TRUE") -> str:
@@ -46,11 +43,7 @@ def _sql_by_group(cells: dict[str, str], where: str = "TRUE") -> str:
 
 
 def _sql_share(condition: str, where: str = "TRUE") -> str:
-    pct = f"CAST(count(*) FILTER (WHERE {condition}) AS DOUBLE) / count(*) * 100"
-    return (
-        f"WITH {RAW3_SQL}, s AS (SELECT etnia, {pct} AS pct FROM raw3 WHERE {where} GROUP BY etnia) "
-        "SELECT etnia, pct, printf('%.2f%% %s', CAST(CAST(pct AS VARCHAR) AS DECIMAL(18, 2)), etnia) AS label FROM s"
-    )
+    return labelled_share_sql(RAW3_SQL, "raw3", condition, where)
 
 
 def _counts_by_group(df: DataFrame, rows: str) -> DataFrame:

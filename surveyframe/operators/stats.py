@@ -89,18 +89,21 @@ def cumulative_counts(counts: DataFrame, value: str, by: Columns, pieces: int |
     and ``mean`` (the group's exact mean).  NULL values count in neither.
 
     The rows are range partitioned on (group, value) into ``pieces`` parts
-    (default: ``spark.sql.shuffle.partitions``); running counts are taken
-    within each piece and shifted by the counts of the group's earlier
-    pieces, read from a table of one row per (piece, group).
+    (default: ``spark.sql.shuffle.partitions``, which adaptive execution may
+    merge); running counts are taken within each piece and shifted by the
+    counts of the group's earlier pieces, read from a table of one row per
+    (piece, group).
     """
     keys = _by(by)
-    spark = counts.sparkSession
-    n_pieces = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
     known = F.when(v.isNotNull(), F.col("cnt"))
     integral = isinstance(counts.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     weighted = F.when(v.isNotNull(), (v.cast("decimal(38,0)") if integral else v) * F.col("cnt"))
-    ranged = counts.repartitionByRange(n_pieces, *keys, value).withColumn("__piece", F.spark_partition_id())
+    # Without a fixed count, adaptive execution may merge neighbouring ranges;
+    # a merged piece is still one contiguous, ordered range, which is all the
+    # offsets below need.
+    ordered = counts.repartitionByRange(pieces, *keys, value) if pieces else counts.repartitionByRange(*keys, value)
+    ranged = ordered.withColumn("__piece", F.spark_partition_id())
     within = Window.partitionBy("__piece", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__local", F.sum(known).over(within))
     per_piece = local.groupBy("__piece", *keys).agg(F.sum(known).alias("__t"), F.sum(weighted).alias("__s"))

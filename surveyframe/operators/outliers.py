@@ -168,14 +168,21 @@ def iterative_trim(
 
 def _trim_values(values, counts, k: float, integral: bool, max_rounds: int) -> list:
     """Trim one group's (value, count) pairs until stable; see ``iterative_trim``."""
-    values = values.astype(object if integral else np.float64)
     counts = counts.astype(np.int64)
+    # integers are summed exactly: in int64 when that cannot overflow, else as Python ints
+    exact_int64 = integral and len(values) and int(np.abs(values).max()) * int(counts.sum()) < 2**62
+    values = values.astype(np.int64 if exact_int64 else object if integral else np.float64)
     rounds = 0
     for _ in range(max_rounds):
         n = int(counts.sum())
         if n == 0:
             return [rounds, 0, None, None, None, None]
-        total = sum(int(v) * int(c) for v, c in zip(values, counts)) if integral else float(np.dot(values, counts))
+        if exact_int64:
+            total = int(np.dot(values, counts))
+        elif integral:
+            total = sum(int(v) * int(c) for v, c in zip(values, counts))
+        else:
+            total = float(np.dot(values, counts))
         mean = total / n
         if n < 2:
             return [rounds, n, mean, None, None, None]

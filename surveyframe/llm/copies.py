@@ -11,7 +11,8 @@ with the largest (or smallest) ``doc_id`` stays; of rows that also share that id
 first of the table.
 
 Defined results: a missing text counts as empty; a missing ``doc_id`` loses to any other;
-an empty table gives no rows; other columns are not read.
+an empty table gives no rows; other columns are not read, and keep their names and values
+when copies are dropped.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ FAN = 8
 RUN_SCHEMA = "digest binary, keep_id long, keep_row long, group_size long"
 
 
+def digest(text: str = "text") -> F.Column:
+    """The SHA-256 of a text; a missing one counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def merged(entries: Iterator[tuple], largest: bool) -> Iterator[tuple]:
     """One entry per digest of sorted ``(digest, keep_id, keep_row, group_size)``."""
 
@@ -115,7 +121,7 @@ def find_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.monotonically_increasing_id().alias("row"),
-        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
+        digest().alias("digest"),
     ).write.parquet(folder)
     digests = spark.read.schema("doc_id long, row long, digest binary").parquet(folder)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -128,6 +134,19 @@ def find_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     )
 
 
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``kept(kept_id, kept_digest)`` names, one for each of its rows."""
+    rows = docs.withColumn("digest_of_text", digest())
+    same = rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["digest_of_text"] == kept["kept_digest"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest_of_text"]).drop("digest_of_text")
+
+
+def keep_one_of_equals(docs: DataFrame, keep: str = "largest") -> DataFrame:
+    """The documents without exact copies, with all their columns."""
+    stays = find_copies(docs, keep).where("kept")
+    return keep_rows(docs, stays.select(F.col("keep_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest")))
+
+
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact copies among all ``documents``; the largest id of equal texts stays."""
     return find_copies(read_table(spark, base_dir, "documents"))

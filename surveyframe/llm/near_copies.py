@@ -15,7 +15,8 @@ fingerprints of one anchor at a time, 8 bytes each.
 Defined results: a missing text counts as empty; texts without words have fingerprint
 zero and link like any other; with fewer words than a shingle has, the whole sequence is
 one shingle; repeated rows get the same answer; a missing ``doc_id`` is nobody's smallest
-id unless all are missing; an empty table gives no rows; other columns are not read.
+id unless all are missing; an empty table gives no rows; other columns are not read, and keep their names and
+values when near copies are dropped.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from surveyframe.llm.copies import digest, keep_rows
 from surveyframe.llm.components import connected_components
 from surveyframe.session import work_dir
 from surveyframe.sources.tables import read_table
@@ -35,6 +37,7 @@ from surveyframe.sources.tables import read_table
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
+FINGERPRINTS = "doc_id long, digest binary, print long"
 BLOCK_BITS = 31
 BLOCKS = (0, 32)  # where the two blocks begin; bits 31 and 63 lie in neither
 BLOCK_MASK = np.uint64((1 << BLOCK_BITS) - 1)
@@ -61,15 +64,20 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint as a signed long) of every document."""
+    """``doc_id``, ``digest`` (SHA-256) and ``print`` (the SimHash as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), words) for text in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("digest"), pa.array(prints.view(np.int64))],
+                ["doc_id", "digest", "print"],
+            )
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return columns.mapInArrow(run, "doc_id long, print long")
+    columns = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), digest().alias("digest"), F.col("text").cast("binary").alias("text")
+    )
+    return columns.mapInArrow(run, FINGERPRINTS)
 
 
 def syndromes(block: np.ndarray) -> np.ndarray:
@@ -173,22 +181,37 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     )
 
 
-def find_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """Per document: its fingerprint, and the smallest id among all that links lead to."""
+def written_groups(docs: DataFrame, words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The written fingerprints of all documents, and ``root`` for each distinct ``print``."""
     spark = docs.sparkSession
     folder = work_dir(spark, "fingerprints")
     fingerprints(docs, words).write.parquet(folder)
-    written = spark.read.schema("doc_id long, print long").parquet(folder)
-    distinct = written.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("print"), most_bits)).withColumnRenamed("node", "print")
-    rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    written = spark.read.schema(FINGERPRINTS).parquet(folder)
+    distinct = written.select("print").distinct()
+    roots = connected_components(near_links(distinct, most_bits)).withColumnRenamed("node", "print")
+    return written, distinct.join(roots, "print", "left").select("print", F.coalesce("root", "print").alias("root"))
+
+
+def find_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """Per document: its fingerprint, and the smallest id among all that links lead to."""
+    written, roots = written_groups(docs, words, most_bits)
+    rooted = roots.join(written.groupBy("print").agg(F.min("doc_id").alias("first_id")), "print")
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    per_print = rooted.join(firsts, "root").select("print", "component_id")
-    return written.join(per_print, "print").select(
+    return written.join(rooted.join(firsts, "root").select("print", "component_id"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """The document with the smallest id of each group of near copies, with all its columns."""
+    written, roots = written_groups(docs, words, most_bits)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    # By fingerprint first, so that a group of any size is small before it meets its root.
+    firsts = written.groupBy("print").agg(F.min(row).alias("first")).join(roots, "print")
+    kept = firsts.groupBy("root").agg(F.min("first").alias("first"))
+    return keep_rows(docs, kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest")))
+
+
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near copies among all ``documents``."""
     return find_near_copies(read_table(spark, base_dir, "documents"))

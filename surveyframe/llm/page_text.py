@@ -55,6 +55,7 @@ NEVER_ARTICLE_WORDS = frozenset(
 )
 MAIN_SHARE = 0.6
 HASH_BITS = 44
+SALTS = 16
 
 
 class Container(NamedTuple):
@@ -255,9 +256,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"],
             )
 
+    # The pages of a large host meet copies of its slot in several places.
+    slots = host_slots(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt")
     return (
-        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of("url").alias("host"))
-        .join(host_slots(pages), "host", "left")
+        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of("url").alias("host"), salt)
+        .join(slots, ["host", "salt"], "left")
         .select("page_id", "url", "html", "slot")
         .mapInArrow(run, "page_id long, url string, text string, n_chars long")
     )

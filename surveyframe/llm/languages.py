@@ -30,6 +30,7 @@ from surveyframe.sources.tables import read_table
 
 GROUPS = 1 << 15
 SAMPLE = 1500
+PARTS = 64
 SWITCH = 12.0
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
@@ -172,8 +173,12 @@ def fold() -> F.Column:
 def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from at most ``sample`` documents of each language, none of them held out."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold() != HELD_OUT))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= sample).drop("turn").distinct()
+    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
+    # First within many parts of each language, so that a common one is never in one place.
+    for part in (F.pmod("order", F.lit(PARTS)), F.lit(0)):
+        turn = F.row_number().over(Window.partitionBy("lang", part).orderBy("order", "doc_id"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= sample).drop("turn")
+    chosen = chosen.select("doc_id", "lang").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

@@ -40,7 +40,7 @@ from surveyframe.sources.tables import read_table
 NEAREST = 20
 TABLES = 2
 CELLS = 3
-BUCKET_SIZE = 2048
+BUCKET_SIZE = 8192
 SAMPLE = 4000
 RECALL = 0.96
 BLOCK = 8192

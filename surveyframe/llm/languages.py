@@ -15,6 +15,7 @@ gives no rows; columns of the documents keep their names and values when filteri
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -26,11 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveyframe.llm.workers import held
 from surveyframe.sources.tables import read_table
 
 GROUPS = 1 << 15
 SAMPLE = 1500
 PARTS = 64
+SLICE = 2000
 SWITCH = 12.0
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
@@ -65,8 +68,12 @@ def letter_groups(letters: str) -> list[int]:
 
 
 class LanguageModel(NamedTuple):
-    """``groups[g, l]``: log probability of a group in language ``l``; ``allowed[s, l]``: written in script ``s``."""
+    """``groups[g, l]``: log probability of a group in language ``l``; ``allowed[s, l]``: written in script ``s``.
 
+    Python workers tell models apart by ``key``.
+    """
+
+    key: str
     names: list[str]
     groups: np.ndarray
     allowed: np.ndarray
@@ -144,6 +151,13 @@ class Labelled(NamedTuple):
     words: np.ndarray
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer texts at a time, as all their new words are scored together."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, SLICE):
+            yield batch.slice(begin, SLICE)
+
+
 def label_texts(table: WordScores, texts: list[str | None], switch: float = SWITCH) -> Labelled:
     if len(table) >= table.capacity:
         table.reset()
@@ -208,6 +222,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     table[counts["group"].to_numpy(), [names.index(x) for x in counts["lang"].to_pylist()]] = counts["times"].to_numpy()
     groups, scripts = table[:GROUPS] + 0.5, table[GROUPS:]
     return LanguageModel(
+        uuid.uuid4().hex,
         names,
         np.log(groups / groups.sum(0)).astype(np.float32),
         scripts >= LEAST_SHARE * np.maximum(scripts.sum(0), 1),
@@ -235,8 +250,8 @@ def identify_languages(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     model = fit(docs, sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordScores(model)
-        for batch in batches:
+        table = held(("languages", model.key), lambda: WordScores(model))
+        for batch in in_slices(batches):
             found = label_texts(table, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -261,8 +276,8 @@ def keep_known(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     model = fit(docs, sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordScores(model)
-        for batch in batches:
+        table = held(("languages", model.key), lambda: WordScores(model))
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(label_texts(table, batch.column("text").to_pylist()).language >= 0))
 
     return docs.mapInArrow(run, docs.schema)

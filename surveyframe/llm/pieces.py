@@ -18,7 +18,6 @@ encoded; an empty table gives no rows; other columns are not read.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
@@ -31,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from surveyframe.llm.workers import held
 from surveyframe.sources.tables import read_table
 
 SPACE = "▁"
@@ -139,10 +139,9 @@ class PieceCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))[1:].decode(errors="replace")
 
 
-@functools.cache
 def piece_codec(model_path: str) -> PieceCodec:
     """One codec per Python worker, kept between tasks."""
-    return PieceCodec.from_file(model_path)
+    return held(("pieces", model_path), lambda: PieceCodec.from_file(model_path))
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyframe.llm.workers import held
 from surveyframe.sources.tables import read_table
 
 BUCKETS = 1 << 14
@@ -53,9 +54,6 @@ class Buckets(dict):
         return bucket
 
 
-WORD_BUCKETS = Buckets()
-
-
 def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words of a text in UTF-8, and its statistics, each from 0 to about 1."""
     text = text or b""
@@ -70,7 +68,7 @@ def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         np.log1p(len(text)) / 20,
         1.0 / len(lines),
     ]
-    return np.fromiter(map(WORD_BUCKETS.__getitem__, words), np.uint16, len(words)), np.array(shares + more)
+    return np.fromiter(map(held("quality", Buckets).__getitem__, words), np.uint16, len(words)), np.array(shares + more)
 
 
 class Machine(NamedTuple):

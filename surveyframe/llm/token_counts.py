@@ -14,7 +14,6 @@ each counted; an empty table gives no rows; other columns are not read.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from surveyframe.llm.workers import held
 from surveyframe.sources.tables import read_table
 
 SPACE = "▁"
@@ -91,10 +91,9 @@ def index_of(begins: np.ndarray, at: int) -> int:
     return int(np.searchsorted(begins, at, side="right")) - 1
 
 
-@functools.cache
 def chunked_counter(model_path: str) -> ChunkedCounter:
     """One counter per Python worker, kept between tasks."""
-    return ChunkedCounter(model_path)
+    return held(("counts", model_path), lambda: ChunkedCounter(model_path))
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = TOKEN_LIMIT) -> DataFrame:

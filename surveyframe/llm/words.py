@@ -7,7 +7,6 @@ equals the library's own encoding of the whole text.
 
 from __future__ import annotations
 
-import functools
 import re
 import struct
 
@@ -15,6 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from surveyframe.llm.workers import held
+
 ID = np.dtype("<u4")
 # Letters that no normalisation changes but lower-casing, then ASCII punctuation
 # that never joins them (an apostrophe can: 's).
@@ -83,7 +84,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@functools.cache
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return WordEncoder(path)
+    return held(("words", path), lambda: WordEncoder(path))

@@ -165,12 +165,12 @@ def label_texts(table: WordScores, texts: list[str | None], switch: float = SWIT
     for text in texts:
         found = (text or "").split()
         numbers.append(np.fromiter(map(table.__getitem__, found), np.int32, len(found)))
-    table.score_new()
     lengths = np.array([len(x) for x in numbers], np.int64)
     words = np.concatenate([*numbers, np.empty(0, np.int32)])
     names = len(table.model.names)
     if not names:
         return Labelled(np.full(len(texts), -1), np.zeros(len(texts)), lengths, np.full(len(words), -1))
+    table.score_new()
     chosen = best_languages(table.scores, words, lengths, switch)
     place = np.repeat(np.arange(len(texts)), lengths) * names + chosen
     letters = np.bincount(place, table.letters[words], len(texts) * names).reshape(-1, names)

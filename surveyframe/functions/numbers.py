@@ -22,8 +22,11 @@ def widened(value: Column) -> Column:
 
 
 def percent(hits: Column, total: Column) -> Column:
-    """``100 * hits / total`` as a double; NULL (not an error) for a zero total."""
-    return F.try_divide(hits.cast("double"), total.cast("double")) * F.lit(100.0)
+    """``100 * hits / total`` as a double; NULL (not an error) for a zero total.
+
+    One division at the end keeps exact halves exact: 23 of 160 is 14.375.
+    """
+    return F.try_divide(hits.cast("double") * F.lit(100.0), total.cast("double"))
 
 
 def percent_label(pct: Column, label: Column) -> Column:

@@ -19,8 +19,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,156 +110,77 @@ def trimmed_describe(
     )
 
 
-# Groups with at most this many distinct values are trimmed in one task each.
-MAX_VALUES_PER_TASK = 2_000_000
-
-
-def iterative_trim(
-    df: DataFrame,
-    value: str,
-    by: Columns,
-    k: float = 3.0,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-    max_rounds: int = 10_000,
-) -> DataFrame:
+def iterative_trim(df: DataFrame, value: str, by: Columns, k: float = 3.0) -> DataFrame:
     """Repeat two-sided ``k``-sigma trimming per group until nothing more is removed.
 
-    Round r computes each group's mean and sample deviation over its
-    current values and keeps those strictly between mean -/+ k deviations; a
-    group stops when a round removes nothing or fewer than two values
-    remain.  Result, per group with any non-NULL value: ``rounds`` (rounds
-    that removed something), and n, mean, stddev, lower, upper of the final
-    values (stddev and bounds NULL under two values; all NULL, n = 0, when
-    every value was removed).
-
-    Whether a value is kept depends only on the value and its group, so the
-    raw rows are first reduced, with a map-side combine, to the table of
-    distinct (group, value, count).  One small job then counts the distinct
-    values of the largest group.  If it has at most ``max_values_per_task``
-    of them, each group's (value, count) pairs are trimmed round after round
-    inside one task (``applyInPandas``): a single job.  Otherwise every
-    round is a distributed job over the distinct-value table
-    (``iterative_trim_by_rounds``).
+    Round r computes each group's mean and sample deviation over its current
+    values and keeps those strictly between mean -/+ k deviations; a group stops
+    when a round removes nothing or fewer than two values remain.  Result, per
+    group with any non-NULL value: ``rounds`` (rounds that removed something), and
+    n, mean, stddev, lower, upper of the final values (stddev and bounds NULL under
+    two values).  If every value was removed, as from a constant group, n is 0 and
+    the mean is that of the last round.
+
+    The values left after any round are those inside one interval per group.  The
+    raw rows are read once, into a written table of distinct (group, value, count);
+    each round aggregates that table inside the intervals and writes one row per
+    group.  A round removes at least one distinct value, so the rounds end.
     """
-    keys = _by(by)
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    widest = counted.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if widest is not None and widest > max_values_per_task:
-        return iterative_trim_by_rounds(df, value, keys, k, max_rounds)
-    integral = _integral(df.schema[value].dataType)
-    key_fields = [df.schema[c] for c in keys]
-    schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("rounds", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            *[T.StructField(c, T.DoubleType()) for c in ("mean", "stddev", "lower", "upper")],
-        ]
-    )
-
-    def trim_group(pdf):
-        result = _trim_values(pdf[value].to_numpy(), pdf["cnt"].to_numpy(), k, integral, max_rounds)
-        return pd.DataFrame([[*[pdf[c].iloc[0] for c in keys], *result]], columns=schema.fieldNames())
-
-    return counted.groupBy(*keys).applyInPandas(trim_group, schema)
-
-
-def _trim_values(values, counts, k: float, integral: bool, max_rounds: int) -> list:
-    """Trim one group's (value, count) pairs until stable; see ``iterative_trim``."""
-    counts = counts.astype(np.int64)
-    # integers are summed exactly: in int64 when that cannot overflow, else as Python ints
-    exact_int64 = integral and len(values) and int(np.abs(values).max()) * int(counts.sum()) < 2**62
-    values = values.astype(np.int64 if exact_int64 else object if integral else np.float64)
-    rounds = 0
-    for _ in range(max_rounds):
-        n = int(counts.sum())
-        if n == 0:
-            return [rounds, 0, None, None, None, None]
-        if exact_int64:
-            total = int(np.dot(values, counts))
-        elif integral:
-            total = sum(int(v) * int(c) for v, c in zip(values, counts))
-        else:
-            total = float(np.dot(values, counts))
-        mean = total / n
-        if n < 2:
-            return [rounds, n, mean, None, None, None]
-        as_float = values.astype(np.float64)
-        stddev = math.sqrt(float(np.sum(counts * (as_float - mean) ** 2)) / (n - 1))
-        lower, upper = mean - k * stddev, mean + k * stddev
-        keep = (as_float > lower) & (as_float < upper)
-        if keep.all():
-            return [rounds, n, mean, stddev, lower, upper]
-        rounds += 1
-        values, counts = values[keep], counts[keep]
-    raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
-
-
-def iterative_trim_by_rounds(df: DataFrame, value: str, by: Columns, k: float = 3.0, max_rounds: int = 10_000) -> DataFrame:
-    """``iterative_trim`` with every round a distributed job, for groups of any width.
-
-    The rounds run on the table of distinct (group, value, count).  Each
-    round aggregates the groups' moments (partial aggregation, so no task
-    holds a whole group), joins them back to the values to get deviations
-    and bounds, keeps the values inside, and compares the groups' counts
-    before and after.  Only per-group tables (one row per group) are joined
-    back.  Every round's tables are written under the shared checkpoint
-    folder, which cuts the plan's lineage.  ``max_rounds`` only guards
-    against a runaway loop: each removing round drops at least one distinct
-    value, so the loop ends.
-    """
-    spark = df.sparkSession
-    keys = _by(by)
-    v = F.col(value)
-    # an integral measure is summed exactly, so the mean is correctly rounded
-    weighted = (v.cast("decimal(38,0)") if _integral(df.schema[value].dataType) else v) * F.col("cnt")
-    root = work_dir(spark, "iterative_trim")
+    spark, root = df.sparkSession, work_dir(df.sparkSession, "iterative_trim")
+    keys, v = _by(by), F.col(value)
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    counted = df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    values = written(counted, "values-00000")
-    rounds = written(values.groupBy(*keys).agg(F.lit(0).alias("rounds")), "rounds-00000")
-    for r in range(max_rounds):
-        moments = values.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.sum(weighted).alias("s1"))
-        moments = moments.select(*keys, "n", (F.col("s1").cast("double") / F.col("n")).alias("mean"))
-        spread = null_safe_join(values, moments, keys).groupBy(*keys).agg(
-            F.max("n").alias("n"),
-            F.max("mean").alias("mean"),
-            F.sum(F.col("cnt") * F.pow(v - F.col("mean"), 2)).alias("m2"),
+    values = written(
+        df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt")), "values"
+    )
+    # an integral measure is summed exactly, so the mean is correctly rounded
+    weighted = (v.cast("decimal(38,0)") if _integral(df.schema[value].dataType) else v) * F.col("cnt")
+    everything = [F.lit(x).alias(name) for name, x in (("low", -math.inf), ("high", math.inf))]
+    state = written(
+        values.groupBy(*keys)
+        .agg(F.sum("cnt").alias("n"), F.sum(weighted).cast("double").alias("total"))
+        .select(*keys, F.lit(0).alias("rounds"), "n", (F.col("total") / F.col("n")).alias("mean"), *everything),
+        "all",
+    )
+    turn, settled = 0, False
+    while not settled:
+        inside = (v > F.col("low")) & (v < F.col("high"))
+        before = state.select(*keys, "low", "high", "rounds", F.col("n").alias("n_before"), F.col("mean").alias("centre"))
+        # Squares are taken around the mean of the round before, which keeps them small.
+        sums = null_safe_join(values, before, keys).groupBy(*keys).agg(
+            *[F.max(c).alias(c) for c in ("low", "high", "rounds", "n_before", "centre")],
+            F.coalesce(F.sum(F.when(inside, F.col("cnt"))), F.lit(0)).alias("n"),
+            F.sum(F.when(inside, weighted)).cast("double").alias("total"),
+            F.sum(F.when(inside, F.col("cnt") * F.pow(v - F.col("centre"), 2))).alias("squares"),
         )
-        stddev = F.when(F.col("n") >= 2, F.sqrt(F.col("m2") / (F.col("n") - 1)))
-        stats = spread.select(*keys, "n", "mean", stddev.alias("stddev"))
-        stats = stats.withColumn("lower", F.col("mean") - F.lit(k) * F.col("stddev"))
-        stats = written(stats.withColumn("upper", F.col("mean") + F.lit(k) * F.col("stddev")), f"stats-{r:05d}")
-        keep = (F.col("n") < 2) | ((v > F.col("lower")) & (v < F.col("upper")))
-        kept = written(null_safe_join(values, stats, keys).where(keep).select(*keys, value, "cnt"), f"values-{r + 1:05d}")
-        after = kept.groupBy(*keys).agg(F.sum("cnt").alias("n_after"))
-        compared = null_safe_join(stats.select(*keys, "n"), after, keys, "left")
-        removed = compared.where(F.col("n") > F.coalesce(F.col("n_after"), F.lit(0))).select(*keys)
-        removed = written(removed.withColumn("removed", F.lit(1)), f"removed-{r:05d}")
-        if not removed.limit(1).count():
-            break
-        bumped = null_safe_join(rounds, removed, keys, "left")
-        rounds = written(
-            bumped.select(*keys, (F.col("rounds") + F.coalesce(F.col("removed"), F.lit(0))).alias("rounds")),
-            f"rounds-{r + 1:05d}",
+        n = F.col("n")
+        means = sums.withColumn("mean", F.coalesce(F.try_divide("total", n), F.col("centre")))
+        left = F.greatest(F.col("squares") - n * F.pow(F.col("mean") - F.col("centre"), 2), F.lit(0.0))
+        spread = means.withColumn("stddev", F.when(n >= 2, F.sqrt(F.try_divide(left, n - 1))))
+        lower, upper = F.col("mean") - k * F.col("stddev"), F.col("mean") + k * F.col("stddev")
+        removed = n < F.col("n_before")
+        state = written(
+            spread.select(
+                *keys,
+                (F.col("rounds") + removed.cast("int")).alias("rounds"),
+                "n",
+                "mean",
+                "stddev",
+                lower.alias("lower"),
+                upper.alias("upper"),
+                F.greatest("low", lower).alias("low"),
+                F.least("high", upper).alias("high"),
+                removed.alias("removed"),
+            ),
+            f"round-{turn:05d}",
         )
-        values = kept
-    else:
-        raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
-    final = null_safe_join(rounds, stats, keys, "left")
-    return final.select(
-        *keys,
-        F.col("rounds").cast("int").alias("rounds"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "mean",
-        "stddev",
-        "lower",
-        "upper",
-    )
+        # The first round has no bounds yet, so it removes nothing.
+        settled = turn > 0 and state.where("removed").isEmpty()
+        turn += 1
+    return state.select(*keys, "rounds", "n", "mean", "stddev", "lower", "upper")
 
 
 def _integral(data_type: T.DataType) -> bool:

@@ -5,16 +5,13 @@ analyst joining code lists would: unmatched or NULL codes drop out and a code
 listed twice in a lookup repeats the fact row.
 
 How a lookup is joined is decided by a size check, never by a blind hint.
-By default Spark's planner checks it: a side whose estimated size (from the
+Spark's planner checks it: a side whose estimated size (from the
 Parquet file statistics, after pruning) is under
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast; a larger one is joined
 by sort-merge, and adaptive execution re-checks real sizes at run time
 (converting to a broadcast when small, splitting skewed partitions when
 not).  Code lists of provinces and cantons have tens to hundreds of rows, so
 they are broadcast and the fact table is never shuffled for enrichment.
-Passing ``max_broadcast_rows`` adds an exact check instead: the lookup is
-counted (reading at most that many rows plus one) and broadcast only under
-the bound.
 """
 
 from __future__ import annotations
@@ -25,10 +22,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default bound of the exact size check: lookups with at most this many rows
-# may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 
 def cohort(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """Rows whose ``column`` is exactly one of ``values`` (NULL never matches)."""
@@ -42,20 +35,6 @@ def where_all(df: DataFrame, *conditions: Column) -> DataFrame:
     return df
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Runs one small job that stops reading after ``max_rows + 1`` rows, so the
-    check costs at most that many rows whatever the table size.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if its size is proven to be small."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 class Lookup(NamedTuple):
     """A code list to join: ``fact_key`` in the facts equals ``lookup_key``."""
 
@@ -68,7 +47,6 @@ def enrich(
     facts: DataFrame,
     lookups: Sequence[Lookup],
     drop_codes: bool = True,
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner-join each lookup in turn and (by default) drop the code columns.
 
@@ -85,8 +63,6 @@ def enrich(
         extra = [c for c in lookup.table.columns if c != lookup.lookup_key and c not in taken]
         key_alias = f"__lookup_key_{i}"
         side = lookup.table.select(F.col(lookup.lookup_key).alias(key_alias), *extra)
-        if max_broadcast_rows is not None:
-            side = sized_broadcast(side, max_broadcast_rows)
         out = out.join(side, F.col(lookup.fact_key) == F.col(key_alias), "inner").drop(key_alias)
         attribute_cols.extend(extra)
     return out.select(*kept_fact_cols, *attribute_cols)

@@ -6,12 +6,12 @@ holding a third of all rows costs no more than any other.
 
 Exact quartiles need, for every value, how many values of its group lie at
 or below it.  The raw rows are first reduced to a table of distinct
-(group, value, count) with a map-side combine.  That table is then range
-partitioned on (group, value) into pieces of bounded size; running counts
-are taken within each piece, and each piece's offset (the count of its
-group's values in earlier pieces) comes from a small table with one row per
-(piece, group).  No task ever holds a whole group, however large, and no
-step depends on how many distinct values a group has.  ``approx_quartiles``
+(group, value, count) with a map-side combine.  That table is then cut into
+pieces of neighbouring values; running counts are taken within each piece,
+and each piece's offset (the count of its group's values in earlier pieces)
+comes from a small table with one row per (piece, group).  A value alone says
+which piece it is in, so the result does not depend on how Spark runs the plan.
+A piece of an integer measure has at most 65,536 distinct values per group.  ``approx_quartiles``
 gives mergeable-sketch quartiles when exactness is not needed.
 """
 
@@ -81,29 +81,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, condition, how).drop(*[f"__r_{c}" for c in keys])
 
 
-def cumulative_counts(counts: DataFrame, value: str, by: Columns, pieces: int | None = None) -> DataFrame:
+def cumulative_counts(counts: DataFrame, value: str, by: Columns, width: int = 65_536) -> DataFrame:
     """Add to (group, value, cnt) rows the running count and size of their group.
 
     Output: the group columns, ``value``, ``cnt``, ``cum`` (rows of the group
     whose value is at most this one), ``n`` (rows of the group with a value)
     and ``mean`` (the group's exact mean).  NULL values count in neither.
 
-    The rows are range partitioned on (group, value) into ``pieces`` parts
-    (default: ``spark.sql.shuffle.partitions``, which adaptive execution may
-    merge); running counts are taken within each piece and shifted by the
-    counts of the group's earlier pieces, read from a table of one row per
-    (piece, group).
+    Values are cut into pieces ``width`` wide; running counts are taken within
+    each piece and shifted by the counts of the group's earlier pieces, read
+    from a table of one row per (piece, group).
     """
     keys = _by(by)
     v = F.col(value)
     known = F.when(v.isNotNull(), F.col("cnt"))
     integral = isinstance(counts.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     weighted = F.when(v.isNotNull(), (v.cast("decimal(38,0)") if integral else v) * F.col("cnt"))
-    # Without a fixed count, adaptive execution may merge neighbouring ranges;
-    # a merged piece is still one contiguous, ordered range, which is all the
-    # offsets below need.
-    ordered = counts.repartitionByRange(pieces, *keys, value) if pieces else counts.repartitionByRange(*keys, value)
-    ranged = ordered.withColumn("__piece", F.spark_partition_id())
+    ranged = counts.withColumn("__piece", v - v % width)
     within = Window.partitionBy("__piece", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__local", F.sum(known).over(within))
     per_piece = local.groupBy("__piece", *keys).agg(F.sum(known).alias("__t"), F.sum(weighted).alias("__s"))

@@ -281,7 +281,7 @@ def share_below(inp: SurveyInputs) -> DataFrame:
 
 
 SHARE_BELOW_SQL = (
-    "SELECT etnia, CAST(count(*) FILTER (WHERE ingreso_laboral < 400) AS DOUBLE) / count(*) * 100 AS pct "
+    "SELECT etnia, CAST(count(*) FILTER (WHERE ingreso_laboral < 400) AS DOUBLE) * 100 / count(*) AS pct "
     "FROM persons GROUP BY etnia"
 )
 
@@ -293,7 +293,7 @@ def share_missing(inp: SurveyInputs) -> DataFrame:
 
 
 SHARE_MISSING_SQL = (
-    "SELECT etnia, CAST(count(*) FILTER (WHERE ingreso_laboral IS NULL) AS DOUBLE) / count(*) * 100 AS pct "
+    "SELECT etnia, CAST(count(*) FILTER (WHERE ingreso_laboral IS NULL) AS DOUBLE) * 100 / count(*) AS pct "
     "FROM persons GROUP BY etnia"
 )
 
@@ -308,7 +308,7 @@ def share_conditional(inp: SurveyInputs) -> DataFrame:
 SHARE_CONDITIONAL_SQL = (
     "SELECT etnia, CAST(count(*) FILTER (WHERE ingreso_laboral < 400 "
     "AND nivel_de_instruccion = '09 - Superior Universitario') AS DOUBLE) "
-    "/ NULLIF(count(*) FILTER (WHERE nivel_de_instruccion = '09 - Superior Universitario'), 0) * 100 AS pct "
+    "* 100 / NULLIF(count(*) FILTER (WHERE nivel_de_instruccion = '09 - Superior Universitario'), 0) AS pct "
     "FROM persons GROUP BY etnia"
 )
 
@@ -537,7 +537,7 @@ def percent_label_query(inp: SurveyInputs) -> DataFrame:
 
 
 PERCENT_LABEL_QUERY_SQL = """WITH s AS (
-  SELECT genero, CAST(count(*) FILTER (WHERE ingreso_laboral = 0) AS DOUBLE) / count(*) * 100 AS pct
+  SELECT genero, CAST(count(*) FILTER (WHERE ingreso_laboral = 0) AS DOUBLE) * 100 / count(*) AS pct
   FROM persons WHERE genero IS NOT NULL GROUP BY genero)
 SELECT genero, pct, printf('%.2f%% %s', CAST(CAST(pct AS VARCHAR) AS DECIMAL(18, 2)), genero) AS label FROM s"""
 

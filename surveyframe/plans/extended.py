@@ -137,9 +137,9 @@ def group_income_shares_by_year(inp: SurveyInputs) -> DataFrame:
 
 GROUP_INCOME_SHARES_BY_YEAR_SQL = f"""WITH {RAW8_SQL}
 SELECT anio, etnia, count(*) AS n_rows,
-       CAST(count(*) FILTER (WHERE ingreso_laboral < 400) AS DOUBLE) / count(*) * 100 AS pct_low,
-       CAST(count(*) FILTER (WHERE ingreso_laboral = 0) AS DOUBLE) / count(*) * 100 AS pct_zero,
-       CAST(count(*) FILTER (WHERE ingreso_laboral IS NULL) AS DOUBLE) / count(*) * 100 AS pct_missing
+       CAST(count(*) FILTER (WHERE ingreso_laboral < 400) AS DOUBLE) * 100 / count(*) AS pct_low,
+       CAST(count(*) FILTER (WHERE ingreso_laboral = 0) AS DOUBLE) * 100 / count(*) AS pct_zero,
+       CAST(count(*) FILTER (WHERE ingreso_laboral IS NULL) AS DOUBLE) * 100 / count(*) AS pct_missing
 FROM raw8 GROUP BY anio, etnia"""
 
 
@@ -162,14 +162,15 @@ def weighted_low_income_share_by_group(inp: SurveyInputs) -> DataFrame:
     return reported.groupBy(S.GROUP).agg(
         F.count(F.lit(1)).alias("n_reported"),
         percent(F.count_if(low), F.count(F.lit(1))).alias("pct_low"),
-        percent(F.sum(F.when(low, weight)), F.sum(weight)).alias("pct_low_weighted"),
+        percent(F.sum(F.when(low, weight).otherwise(weight * 0)), F.sum(weight)).alias("pct_low_weighted"),
     ).orderBy(S.GROUP)
 
 
 WEIGHTED_LOW_INCOME_SHARE_BY_GROUP_SQL = f"""WITH {RAW8_SQL}
 SELECT etnia, count(*) AS n_reported,
-       CAST(count(*) FILTER (WHERE ingreso_laboral < 400) AS DOUBLE) / count(*) * 100 AS pct_low,
-       sum(CASE WHEN ingreso_laboral < 400 THEN factor_expansion END) / sum(factor_expansion) * 100 AS pct_low_weighted
+       CAST(count(*) FILTER (WHERE ingreso_laboral < 400) AS DOUBLE) * 100 / count(*) AS pct_low,
+       sum(CASE WHEN ingreso_laboral < 400 THEN factor_expansion ELSE 0 * factor_expansion END) * 100
+         / sum(factor_expansion) AS pct_low_weighted
 FROM raw8 WHERE ingreso_laboral IS NOT NULL GROUP BY etnia"""
 
 

@@ -21,7 +21,7 @@ def group_cells(groups: Mapping[str, str], agg: str, nullif_zero: bool = False,
 
 def labelled_share_sql(ctes: str, source: str, condition: str, where: str = "TRUE", label: bool = True) -> str:
     """Per group: 100 * rows meeting ``condition`` / rows, and its printed label."""
-    pct = f"CAST(count(*) FILTER (WHERE {condition}) AS DOUBLE) / count(*) * 100"
+    pct = f"CAST(count(*) FILTER (WHERE {condition}) AS DOUBLE) * 100 / count(*)"
     shown = ", printf('%.2f%% %s', CAST(CAST(pct AS VARCHAR) AS DECIMAL(18, 2)), etnia) AS label" if label else ""
     return (
         f"WITH {ctes}, s AS (SELECT etnia, {pct} AS pct FROM {source} WHERE {where} GROUP BY etnia) "

@@ -7,13 +7,15 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from surveyframe.functions.numbers import percent_label, round_half_up
+from surveyframe.functions.numbers import percent, percent_label, round_half_up
 from surveyframe.operators.frequencies import labelled_share, share, top_k
 from surveyframe.operators.outliers import sigma_bounds, trim, trimmed_describe, upper_outliers
 from surveyframe.operators.pivots import crosstab, crosstab_discovered, pivot_aggregate
 from surveyframe.operators.prepare import Lookup, enrich
 from surveyframe.operators.quality import label_variants
 from surveyframe.operators.stats import describe, summary
+from surveyframe.plans.extended import weighted_low_income_share_by_group
+from surveyframe.plans.inputs import SurveyInputs
 
 
 def _outlier_rows():
@@ -190,3 +192,25 @@ def test_label_variants_join_accent_space_and_case(spark):
         ("a", "A", 2),
         ("a", "a", 2),
     ]
+
+
+def test_percent_keeps_exact_halves(spark):
+    row = spark.range(1).select(percent_label(percent(F.lit(23), F.lit(160)), F.lit("x")).alias("label")).first()
+    assert row.label == "14.38% x"
+
+
+def test_quartiles_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(0, 1_200_000, 1, 6).select((F.col("id") * 7 % 1_200_000).alias("v"), F.lit("g").alias("g"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        row = summary(df, "v", "g").first()
+        assert (row.n, row.q1, row.median, row.q3) == (1_200_000, 299_999, 599_999, 899_999)
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_a_group_without_low_incomes_has_weighted_share_zero(spark):
+    columns = "etnia string, ingreso_laboral int, factor_expansion double"
+    rows = [("1 - Indígena", 900, 2.0), ("1 - Indígena", 800, 1.0), ("7 - Blanco", 100, 1.0), ("7 - Blanco", 500, 3.0)]
+    persons = spark.createDataFrame(rows, columns)
+    found = weighted_low_income_share_by_group(SurveyInputs(spark, persons=persons)).collect()
+    assert [(r.pct_low, r.pct_low_weighted) for r in found] == [(0.0, 0.0), (50.0, 25.0)]

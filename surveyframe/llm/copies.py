@@ -47,7 +47,7 @@ def merged(entries: Iterator[tuple], largest: bool) -> Iterator[tuple]:
         return (0, -keep_id if largest else keep_id, keep_row)
 
     for digest, group in groupby(entries, itemgetter(0)):
-        best, size = next(group), 0
+        best = next(group)
         size = best[3]
         for entry in group:
             size += entry[3]

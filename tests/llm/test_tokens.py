@@ -75,12 +75,11 @@ def test_packed_documents_cover_each_text(spark, library_ids):
         if r.doc_id is not None:
             ids = texts[r.doc_id]
             assert r.doc_tokens == len(ids) and r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length])
-    for name in ("sequence_id",):
-        ends = defaultdict(int)
-        for r in sorted(found, key=lambda r: (r[name], r.offset)):
-            assert r.offset == ends[r[name]]
-            ends[r[name]] += r.length
-        assert all(n == 4096 or n & (n - 1) == 0 for n in ends.values())
+    ends = defaultdict(int)
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert all(n == 4096 or n & (n - 1) == 0 for n in ends.values())
 
 
 def test_chunked_counts_equal_whole_ones():

@@ -23,6 +23,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveyframe.session import work_dir
+
 HOLDOUT_PERCENT = 20
 
 
@@ -32,12 +34,12 @@ def holdout_flag(columns: Sequence[str], percent: int = HOLDOUT_PERCENT) -> Colu
 
 
 def _features(categorical: Sequence[str], numeric: Sequence[str]) -> tuple[list, list[str]]:
-    stages = []
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", handleInvalid="keep"))
-        encoded.append(f"{c}__vec")
+    """Encoding stages for all categorical columns together, one pass over the rows, and the feature columns."""
+    indexed, encoded = [f"{c}__idx" for c in categorical], [f"{c}__vec" for c in categorical]
+    stages = [
+        StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+    ]
     return stages, encoded + [f"{c}__num" for c in numeric] + [f"{c}__missing" for c in numeric]
 
 
@@ -77,13 +79,22 @@ def predict_income(model: PipelineModel, df: DataFrame, categorical: Sequence[st
 def fit_classifier(
     train: DataFrame, label: str, categorical: Sequence[str], numeric: Sequence[str] = ()
 ) -> PipelineModel:
-    """Logistic regression of a boolean ``label`` on one-hot attributes."""
+    """Logistic regression of a boolean ``label`` on one-hot attributes.
+
+    Equal training rows are one row with their number as weight, written once, so
+    the steps of the solver go over the combinations that occur, not over all rows.
+    """
     cats = [f"{c}__cat" for c in categorical]
     stages, inputs = _features(cats, numeric)
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="__label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="__label", weightCol="__rows", maxIter=50, regParam=0.001
+    )
     prepared = _prepare(train, categorical, numeric).withColumn("__label", F.col(label).cast("double"))
-    return Pipeline(stages=[*stages, assembler, lr]).fit(prepared)
+    numbers = [f"{c}__{part}" for c in numeric for part in ("num", "missing")]
+    folder = work_dir(train.sparkSession, "training")
+    prepared.groupBy(*cats, *numbers, "__label").agg(F.count(F.lit(1)).cast("double").alias("__rows")).write.parquet(folder)
+    return Pipeline(stages=[*stages, assembler, lr]).fit(train.sparkSession.read.parquet(folder))
 
 
 def predict_class(

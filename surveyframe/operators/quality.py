@@ -14,24 +14,38 @@ Spark's size check finds them small.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveyframe.operators.prepare import Lookup
 
 
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of a row over ``columns``: equal for equal rows, NULLs equal to NULLs.
+
+    Adding zero turns -0.0 into 0.0, which compare equal.
+    """
+    is_real = {f.name for f in df.schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    values = F.struct(*[(F.col(c) + F.lit(0.0)).alias(c) if c in is_real else F.col(c) for c in columns])
+    return F.unhex(F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256))
+
+
 def duplicate_records(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Per non-NULL ``key`` with two or more rows: n_rows and n_versions.
 
     A version is a distinct row over ``columns`` (all columns by default),
-    NULLs equal to NULLs.  Rows are first reduced to (version, copies), so
-    identical copies never travel twice.
+    NULLs equal to NULLs.  Rows are first reduced to (key, digest, copies), so
+    only the key and 32 bytes of each distinct row travel.
     """
-    cols = list(columns or df.columns)
-    versions = df.where(F.col(key).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    digest = row_digest(df, columns or df.columns).alias("__digest")
+    versions = df.where(F.col(key).isNotNull()).select(key, digest).groupBy(key, "__digest").agg(
+        F.count(F.lit(1)).alias("__copies")
+    )
     per_key = versions.groupBy(key).agg(
         F.sum("__copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
@@ -44,21 +58,19 @@ def unmatched_codes(facts: DataFrame, lookups: Sequence[Lookup], flags: Sequence
 
     For each lookup, ``flags[i]`` is true when the row's code is NULL or has
     no lookup row.  One row per distinct combination of the fact codes among
-    dropped rows (NULL its own value), with the flags and ``n_rows``.
+    dropped rows (NULL its own value), with the flags and ``n_rows``.  Rows are
+    counted per combination first; only the combinations meet the lookups.
     """
-    out = facts
+    codes = [lookup.fact_key for lookup in lookups]
+    out = facts.groupBy(*codes).agg(F.count(F.lit(1)).alias("n_rows"))
     flag_cols = []
     for i, (lookup, flag) in enumerate(zip(lookups, flags)):
         alias = f"__known_{i}"
         keys = lookup.table.select(F.col(lookup.lookup_key).alias(alias)).distinct()
         out = out.join(keys, F.col(lookup.fact_key) == F.col(alias), "left")
         flag_cols.append(F.col(alias).isNull().alias(flag))
-    codes = [lookup.fact_key for lookup in lookups]
-    flagged = out.select(*codes, *flag_cols)
-    dropped = None
-    for flag in flags:
-        dropped = F.col(flag) if dropped is None else dropped | F.col(flag)
-    return flagged.where(dropped).groupBy(*codes, *flags).agg(F.count(F.lit(1)).alias("n_rows"))
+    flagged = out.select(*codes, *flag_cols, "n_rows")
+    return flagged.where(reduce(or_, [F.col(flag) for flag in flags]))
 
 
 def duplicate_keys(lookup: DataFrame, key: str, name: str) -> DataFrame:

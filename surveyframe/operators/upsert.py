@@ -10,20 +10,20 @@ The merge is three distributed steps:
    mass of NULL keys never lands in one shuffle partition);
 3. the union of both, exact repeated current rows kept once.
 
-Rewriting the table in place first stages the merged rows in a new folder
-under the shared checkpoint folder, then overwrites the table from that
-staged copy (Spark cannot overwrite a path it is still reading).
+Rewriting the table in place writes the merged rows completely to a new folder
+beside it and then exchanges the two by renaming.  A complete table exists at
+every moment, and the version before stays beside the new one as
+``<table>-before-<id>`` until its owner removes it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.session import work_dir
-
 SOURCE = "source"
 
 
@@ -52,6 +52,26 @@ def merge_latest(
     return untouched.dropDuplicates().unionByName(latest)
 
 
+def exchange_folders(spark: SparkSession, table_path: str, new_path: str, old_path: str) -> None:
+    """Put the table at ``new_path`` in place of that at ``table_path``, which moves to ``old_path``.
+
+    If the new one cannot be moved, the old one comes back.
+    """
+    table, new, old = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (table_path, new_path, old_path))
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.rename(table, old):
+        raise OSError(f"{table_path} cannot be renamed")
+    moved = False
+    try:
+        moved = files.exists(new) and files.rename(new, table)
+    finally:
+        if not moved:
+            files.rename(old, table)
+    if not moved:
+        raise OSError(f"{new_path} cannot be renamed; {table_path} is unchanged")
+    spark.catalog.refreshByPath(table_path)
+
+
 def upsert_table(
     spark: SparkSession,
     table_path: str,
@@ -64,8 +84,8 @@ def upsert_table(
 
     Rerunning with the same deliveries leaves the table unchanged.
     """
+    table_path, version = table_path.rstrip("/"), uuid.uuid4().hex[:12]
     merged = merge_latest(spark.read.parquet(table_path), deliveries, key, order, columns)
-    staged = work_dir(spark, "upsert")
-    merged.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(table_path)
+    merged.write.parquet(f"{table_path}-next-{version}")
+    exchange_folders(spark, table_path, f"{table_path}-next-{version}", f"{table_path}-before-{version}")
     return spark.read.parquet(table_path)

@@ -9,6 +9,7 @@
 * ``income_iterative_trim``              -- trimming repeated until stable.
 * ``weighted_low_income_share_by_group`` -- low-income share of the sample and of the population.
 * ``income_gap_by_education``            -- each group's mean income against its education level's.
+* ``household_income_by_group``          -- household income per member, by group.
 """
 
 from __future__ import annotations
@@ -69,13 +70,19 @@ FROM geo GROUP BY anio, etnia"""
 def province_group_income_cube(inp: SurveyInputs) -> DataFrame:
     """Rows and mean income for every province x group, each alone, and the total.
 
-    One cube aggregation: Spark expands each row into its four grouping sets
-    after partial aggregation, so the file is read once.  ``level`` tells the
-    grouping set apart from a real NULL group.
+    Persons are summed up per province and group first; only these few rows are
+    expanded into the four grouping sets.  ``level`` tells the grouping set
+    apart from a real NULL group.
     """
-    cube = inp.geo.cube(S.PROVINCE_NAME, S.GROUP).agg(
+    income = F.col(S.INCOME)
+    cells = inp.geo.groupBy(S.PROVINCE_NAME, S.GROUP).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.avg(S.INCOME).alias("mean_income"),
+        F.count(income).alias("n_income"),
+        F.sum(income.cast("long")).alias("total"),
+    )
+    cube = cells.cube(S.PROVINCE_NAME, S.GROUP).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.try_divide(F.sum("total").cast("double"), F.sum("n_income").cast("double")).alias("mean_income"),
         F.grouping_id().alias("_gid"),
     )
     level = (
@@ -204,3 +211,49 @@ means AS (SELECT nivel_de_instruccion, etnia, n, CAST(total AS DOUBLE) / n AS me
                    / sum(n) OVER (PARTITION BY nivel_de_instruccion) AS education_mean
           FROM cells)
 SELECT *, (mean_income / education_mean - 1) * 100 AS gap_pct FROM means"""
+
+
+@analysis
+def household_income_by_group(inp: SurveyInputs) -> DataFrame:
+    """Household income per member, averaged over the persons of each group.
+
+    A household is all persons (distinct ids) whose ids agree in all but the last
+    two digits, so it has at most a hundred members.  A person's income is the mean
+    of its distinct reported values (NULL and the not-reported code are none); who
+    reports none adds nothing but counts as a member, and households without any
+    reported income are left out.  A person counts in each group its rows name.
+    """
+    income = F.when(F.col(S.INCOME) != S.NOT_REPORTED_INCOME, F.col(S.INCOME)).alias("income")
+    group = F.when(F.col(S.GROUP).isin(S.ETHNIC_GROUPS), F.col(S.GROUP)).alias(S.GROUP)
+    facts = inp.persons.where(F.col("id").isNotNull()).select("id", income, group).distinct()
+    people = facts.groupBy("id").agg(
+        F.expr("avg(DISTINCT income)").alias("income"), F.collect_set(S.GROUP).alias("groups")
+    )
+    household = Window.partitionBy("household")
+    members = people.withColumn("household", F.col("id") - F.col("id") % 100).select(
+        "household",
+        "groups",
+        (F.sum("income").over(household) / F.count(F.lit(1)).over(household)).alias("per_member"),
+    )
+    return (
+        members.where(F.col("per_member").isNotNull())
+        .select("household", "per_member", F.explode("groups").alias(S.GROUP))
+        .groupBy(S.GROUP)
+        .agg(
+            F.count(F.lit(1)).alias("n_persons"),
+            F.count_distinct("household").alias("n_households"),
+            F.avg("per_member").alias("income_per_member"),
+        )
+        .orderBy(S.GROUP)
+    )
+
+
+HOUSEHOLD_INCOME_BY_GROUP_SQL = f"""WITH {RAW8_SQL},
+people AS (SELECT id, CAST(id AS HUGEINT) // 100 AS household,
+                  avg(DISTINCT CASE WHEN ingreso_laboral <> 999999 THEN ingreso_laboral END) AS income
+           FROM persons WHERE id IS NOT NULL GROUP BY id),
+homes AS (SELECT household, sum(income) / count(*) AS per_member FROM people GROUP BY household
+          HAVING count(income) > 0),
+named AS (SELECT DISTINCT id, etnia FROM raw8)
+SELECT etnia, count(*) AS n_persons, count(DISTINCT household) AS n_households, avg(per_member) AS income_per_member
+FROM named JOIN people USING (id) JOIN homes USING (household) GROUP BY etnia"""

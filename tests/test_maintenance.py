@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from surveyframe.operators.upsert import merge_latest, upsert_table
+from surveyframe.operators.upsert import exchange_folders, merge_latest, upsert_table
 
 COLUMNS = ["id", "v"]
 ORDER = ["received_at", "file_name", "line_no"]
@@ -42,3 +43,19 @@ def test_upsert_rewrites_in_place_and_is_idempotent(spark, tmp_path):
     second = sorted(str(tuple(r)) for r in upsert_table(spark, table, _deliveries(spark), "id", ORDER, COLUMNS).collect())
     assert first == second
     assert len(first) == 4
+
+
+def test_the_table_stays_when_its_successor_cannot_take_its_place(spark, tmp_path):
+    table = str(tmp_path / "persons")
+    _current(spark).write.parquet(table)
+    with pytest.raises(OSError, match="unchanged"):
+        exchange_folders(spark, table, str(tmp_path / "absent"), str(tmp_path / "before"))
+    assert spark.read.parquet(table).count() == 6
+
+
+def test_the_version_before_an_upsert_is_kept(spark, tmp_path):
+    table = str(tmp_path / "persons")
+    _current(spark).write.parquet(table)
+    upsert_table(spark, table, _deliveries(spark), "id", ORDER, COLUMNS)
+    (before,) = tmp_path.glob("persons-before-*")
+    assert spark.read.parquet(str(before)).count() == 6

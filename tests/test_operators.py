@@ -12,7 +12,7 @@ from surveyframe.operators.frequencies import labelled_share, share, top_k
 from surveyframe.operators.outliers import sigma_bounds, trim, trimmed_describe, upper_outliers
 from surveyframe.operators.pivots import crosstab, crosstab_discovered, pivot_aggregate
 from surveyframe.operators.prepare import Lookup, enrich
-from surveyframe.operators.quality import label_variants
+from surveyframe.operators.quality import duplicate_records, label_variants
 from surveyframe.operators.stats import describe, summary
 from surveyframe.plans.extended import weighted_low_income_share_by_group
 from surveyframe.plans.inputs import SurveyInputs
@@ -214,3 +214,9 @@ def test_a_group_without_low_incomes_has_weighted_share_zero(spark):
     persons = spark.createDataFrame(rows, columns)
     found = weighted_low_income_share_by_group(SurveyInputs(spark, persons=persons)).collect()
     assert [(r.pct_low, r.pct_low_weighted) for r in found] == [(0.0, 0.0), (50.0, 25.0)]
+
+
+def test_versions_of_a_record_treat_nulls_and_signed_zeros_as_equal(spark):
+    rows = [(1, None, "a", 0.0), (1, None, "a", -0.0), (1, "a", None, 0.0), (2, "x", "y", 1.0), (None, "x", "y", 1.0)]
+    found = duplicate_records(spark.createDataFrame(rows, "id int, a string, b string, v double"), "id").collect()
+    assert [tuple(r) for r in found] == [(1, 3, 2)]

@@ -9,8 +9,9 @@ radius plus the one bit that may differ): 16 at most.  So of any linked pair, on
 the other at its home, and only fingerprints at one anchor are compared.
 
 Equal fingerprints are one row from the start.  Within an anchor the links found are
-those that join what is not joined yet, never all pairs.  A task holds the distinct
-fingerprints of one anchor at a time, 8 bytes each.
+those that join what is not joined yet, never all pairs.  The fingerprints of a crowded
+anchor are dealt over blocks, and every two blocks are compared by themselves, so a task
+holds about two blocks at a time however many texts resemble each other.
 
 Defined results: a missing text counts as empty; texts without words have fingerprint
 zero and link like any other; with fewer words than a shingle has, the whole sequence is
@@ -38,6 +39,7 @@ SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
 FINGERPRINTS = "doc_id long, digest binary, print long"
+BLOCK = 1 << 15
 BLOCK_BITS = 31
 BLOCKS = (0, 32)  # where the two blocks begin; bits 31 and 63 lie in neither
 BLOCK_MASK = np.uint64((1 << BLOCK_BITS) - 1)
@@ -140,10 +142,10 @@ def joining_links(prints: np.ndarray, is_home: np.ndarray, most_bits: int) -> li
 
 
 def link_finder(most_bits: int):
-    """A function for ``mapInArrow`` over rows sorted by anchor: the links at each."""
+    """A function for ``mapInArrow`` over rows sorted by group: the links in each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []  # the rows of the last anchor, which may go on
+        held: list[np.ndarray] = []  # the rows of the last group, which may go on
         for batch in batches:
             rows = np.stack([column.to_numpy(zero_copy_only=False).astype(np.int64) for column in batch.columns])
             if held and len(rows[0]) and rows[0, -1] == held[0][0, 0]:
@@ -171,12 +173,33 @@ def link_finder(most_bits: int):
     return run
 
 
-def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+def in_blocks(placed: DataFrame, block: int) -> DataFrame:
+    """What to compare together, by ``group``: an anchor, or two blocks of a crowded one.
+
+    Two groups that share a number by chance are compared as one, which changes no result.
+    """
+    folder = work_dir(placed.sparkSession, "crowded-anchors")
+    sizes = placed.groupBy("anchor").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    sizes.where("blocks > 1").write.parquet(folder)
+    crowded = placed.sparkSession.read.schema("anchor long, blocks long").parquet(folder)
+    own, other = F.pmod(F.xxhash64("print"), F.col("blocks")), F.col("other")
+    pair = F.xxhash64("anchor", F.least("own", other), F.greatest("own", other))
+    return (
+        placed.join(crowded, "anchor", "left")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)))
+        .where(F.col("blocks").isNull() | (F.col("own") != other))
+        .select(F.when(F.col("blocks").isNull(), F.col("anchor")).otherwise(pair).alias("group"), "print", "is_home")
+    )
+
+
+def near_links(prints: DataFrame, most_bits: int = MOST_BITS, block: int = BLOCK) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct fingerprints of ``prints`` like all links do."""
+    placed = prints.mapInArrow(at_anchors, "anchor long, print long, is_home boolean")
     return (
-        prints.mapInArrow(at_anchors, "anchor long, print long, is_home boolean")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        in_blocks(placed, block)
+        .repartition("group")
+        .sortWithinPartitions("group")
         .mapInArrow(link_finder(most_bits), "a long, b long")
     )
 

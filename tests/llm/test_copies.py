@@ -70,8 +70,9 @@ def test_anchors_lose_no_link(spark):
     signed = [p - (1 << 64) if p >> 63 else p for p in sorted(prints)]
     links = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & ((1 << 64) - 1)).bit_count() <= 3]
     frame = spark.createDataFrame([(p,) for p in signed], "print long").repartition(3)
-    found = {r.node: r.root for r in connected_components(near_links(frame)).collect()}
-    assert {p: found.get(p, p) for p in signed} == groups(signed, links)
+    for block in (1 << 15, 4):  # anchors whole, and dealt over blocks
+        found = {r.node: r.root for r in connected_components(near_links(frame, block=block)).collect()}
+        assert {p: found.get(p, p) for p in signed} == groups(signed, links)
 
 
 def test_neighbours_are_exact_and_nearly_all_found(spark):

@@ -32,7 +32,6 @@ from surveyframe.sources.tables import read_table
 
 GROUPS = 1 << 15
 SAMPLE = 1500
-PARTS = 64
 SLICE = 2000
 SWITCH = 12.0
 FOLDS, HELD_OUT = 4, 2
@@ -187,12 +186,19 @@ def fold() -> F.Column:
 def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from at most ``sample`` documents of each language, none of them held out."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold() != HELD_OUT))
-    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
-    # First within many parts of each language, so that a common one is never in one place.
-    for part in (F.pmod("order", F.lit(PARTS)), F.lit(0)):
-        turn = F.row_number().over(Window.partitionBy("lang", part).orderBy("order", "doc_id"))
-        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= sample).drop("turn")
-    chosen = chosen.select("doc_id", "lang").distinct()
+    # One row a language, of which the model holds a column each.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    # About twice as many as needed pass, so that a common language is never sorted as a whole.
+    likely = (
+        usable.select("doc_id", "lang", place.alias("place"))
+        .join(F.broadcast(sizes), "lang")
+        .where(F.col("place") * F.col("size") < 2 * sample)
+        .select("doc_id", "lang", "place")
+        .distinct()
+    )
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    chosen = likely.withColumn("turn", turn).where(F.col("turn") <= sample).select("doc_id", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

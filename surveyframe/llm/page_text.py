@@ -26,10 +26,11 @@ from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from surveyframe.session import work_dir
 from surveyframe.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -222,7 +223,8 @@ def host_slots(pages: DataFrame) -> DataFrame:
     Only containers that at least half of a host's pages have are gathered, which are
     no more than twice as many as a page has.
     """
-    counts = (
+    folder = work_dir(pages.sparkSession, "containers")
+    (
         pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url").alias("page"), "html")
         .mapInArrow(count_uses, "host string, path string, pages long, times long, vector long, text long")
         .groupBy("host", "path")
@@ -232,9 +234,15 @@ def host_slots(pages: DataFrame) -> DataFrame:
             F.sum(F.col("vector").cast("decimal(38,0)")).cast("string").alias("vector"),
             F.sum("text").alias("text"),
         )
+        .write.parquet(folder)
     )
+    counts = pages.sparkSession.read.schema(
+        "host string, path string, pages long, times long, vector string, text long"
+    ).parquet(folder)
+    # Every page has the outermost container, whose path is empty.
+    sizes = counts.where("path = ''").select("host", F.col("pages").alias("all_pages"))
     return (
-        counts.withColumn("all_pages", F.max("pages").over(Window.partitionBy("host")))
+        counts.join(sizes, "host")
         .where(F.col("pages") * 2 >= F.col("all_pages"))
         .groupBy("host")
         .agg(F.collect_list(F.struct("path", "pages", "times", "vector", "text")).alias("template"))

@@ -1,26 +1,17 @@
-"""Main text of web pages, by the template that the pages of a host share.
-
-Pages of one host come from one template.  Its containers (elements that hold blocks,
-told apart by their path) are grouped into classes that occur equally often in each
-page: equal occurrence vectors.  A class is valid if most pages have it, and classes are
-nested by their paths.  What lies between the containers are slots.  The main slot is the
-innermost container, once in a page, that holds most of the text outside links and outside
-parts that are never the article, such as menus, forms or reader comments.  From each page
-the blocks of the main slot are extracted.
-
-Occurrence vectors are compared by a sum of hashes, one for each page and count.  Such sums
-add up over any split of the pages, so a host with a third of all pages is aggregated like
-any other and no task holds its pages.
-
-Defined results: a missing or empty page has an empty text; pages without a host form one
-group; a page without the main container of its host is judged by itself; repeated rows
-get the same text; an empty table gives no rows; other columns are not read.
+"""Main text of web pages.
+
+A page is a tree of containers (elements that hold blocks of text).  Parts that are never
+the article, such as menus, forms or reader comments, are told by their names and by where
+the text and the main heading of the page are.  The main slot is the innermost container
+that holds most of the text that is left; its blocks are the text of the page.
+
+Defined results: a missing or empty page has an empty text; repeated rows get the same
+text; an empty table gives no rows; other columns are not read.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -28,9 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from surveyframe.session import work_dir
 from surveyframe.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -55,38 +44,45 @@ NEVER_ARTICLE_WORDS = frozenset(
     " respond disqus share sharing social related login search form widget complementary contentinfo".split()
 )
 MAIN_SHARE = 0.6
-HASH_BITS = 44
-SALTS = 16
+HEADINGS = frozenset("h1 h2".split())
+# Running text beside a part that is too little to be an article: as a share of the part, and in characters.
+LITTLE_SHARE, LITTLE = 0.05, 80
+
+# Inside an article these name its own header, with its title.
+OWN_HEADER = frozenset("header masthead".split())
 
 
-class Container(NamedTuple):
-    """An element that holds blocks: its path, and whether it can be part of the article."""
+class Element(NamedTuple):
+    """A container: its path, the number of the one around it, and whether its name says that it is not the article."""
 
     path: str
-    is_article: bool
+    around: int
+    is_hinted: bool
 
 
 class Block(NamedTuple):
-    container: Container
-    text: str
-    link_length: int
+    """A text and the number of its container; ``plain`` counts the characters outside links."""
 
+    element: int
+    text: str
+    plain: int
+    tag: str
 
 def words_of(attributes: str) -> list[str]:
     """The words in the class, id and role of an element."""
     return [word.lower() for found in NAMED.findall(attributes) for word in WORD.findall("".join(found[1:]))]
 
 
-def outline(html: str | None) -> tuple[list[Container], list[Block]]:
+def outline(html: str | None) -> tuple[list[Element], list[Block]]:
     """The containers of a page as they open, and its blocks of text with white space made single."""
-    stack, opened, blocks = [("", Container("", True))], [Container("", True)], []
-    parts, in_link, link_length, end = [], False, 0, 0
+    elements, stack, blocks = [Element("", 0, False)], [("", 0)], []
+    parts, in_link, link_length, end, tag = [], False, 0, 0, ""
 
     def close_block() -> None:
         nonlocal link_length
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(stack[-1][1], text, link_length))
+            blocks.append(Block(stack[-1][1], text, max(0, len(text) - link_length), tag))
         parts.clear()
         link_length = 0
 
@@ -103,151 +99,80 @@ def outline(html: str | None) -> tuple[list[Container], list[Block]]:
             in_link = not token[2]
         elif name in BLOCKS:
             close_block()
+            tag = "" if token[2] else name
         elif name == "button" or name in CONTAINERS:
             close_block()
-            in_link = False
+            in_link, tag = False, ""
             if not token[2]:
-                words, above = words_of(token[4]), stack[-1][1]
-                stays = above.is_article and name not in NEVER_ARTICLE
-                stays = stays and (name in ("html", "body") or NEVER_ARTICLE_WORDS.isdisjoint(words))
-                stack.append((name, Container(f"{above.path}/{'.'.join([name, *words])}", stays)))
-                opened.append(stack[-1][1])
+                words, around = words_of(token[4]), stack[-1][1]
+                hints = {name} & NEVER_ARTICLE
+                if name not in ("html", "body"):
+                    hints |= NEVER_ARTICLE_WORDS.intersection(words)
+                if any(outer == "article" for outer, _ in stack):
+                    hints -= OWN_HEADER
+                stack.append((name, len(elements)))
+                elements.append(Element(f"{elements[around].path}/{'.'.join([name, *words])}", around, bool(hints)))
             elif any(name == inner for inner, _ in stack):
                 while stack.pop()[0] != name:
                     pass
     parts.append(html[end:])
     close_block()
-    return opened, blocks
+    return elements, blocks
 
 
-class Use(NamedTuple):
-    """How pages use a container: how many, how often, their occurrence vector, and the text right in it."""
+def barred(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """Which containers are not the article.
 
-    path: str
-    pages: int
-    times: int
-    vector: int
-    text: int
-
-
-def uses(page: int, html: str | None) -> list[Use]:
-    """The containers of one page that can be part of an article."""
-    opened, blocks = outline(html)
-    times, text = defaultdict(int), defaultdict(int)
-    for container in opened:
-        if container.is_article:
-            times[container.path] += 1
+    A name is only a hint, as a form or an element "has-sidebar" may be wrapped around the
+    whole article.  Such a part stays if two of these hold: it has most text of the page, it
+    has a main heading, and there is hardly any running text beside it.
+    """
+    size, beside, titled = [0] * len(elements), [0] * len(elements), [False] * len(elements)
     for block in blocks:
-        if block.container.is_article:
-            text[block.container.path] += max(0, len(block.text) - block.link_length)
-    return [
-        Use(path, 1, count, xxh64_intdigest(f"{page} {count}") >> (64 - HASH_BITS), text[path])
-        for path, count in times.items()
-    ]
-
-
-def main_slot(template: list[Use]) -> str:
-    """The path of the innermost valid container that holds most of the text."""
-    pages = max(use.pages for use in template)
-    classes = defaultdict(list)
-    for use in template:
-        if 2 * use.pages > pages and use.times == use.pages:
-            classes[use.vector].append(use.path)
-    valid = {path for paths in classes.values() for path in paths}
-    within = defaultdict(int)  # text in a container and in all below it
-    for use in template:
-        path = use.path
-        while True:
-            within[path] += use.text
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    nested = [path for path in valid if all(above in valid for above in ancestors(path))]
-    most = [path for path in nested if within[path] >= MAIN_SHARE * within[""]]
-    return max(most, key=lambda path: (path.count("/"), within[path], path), default="")
-
-
-def ancestors(path: str) -> Iterator[str]:
-    while path:
-        path = path.rpartition("/")[0]
-        yield path
-
-
-def extract(html: str | None, slot: str | None) -> str:
-    """The blocks of the main slot, one a line."""
-    opened, blocks = outline(html)
-    if slot is None or slot not in {container.path for container in opened}:
-        slot = main_slot(uses(0, html))
-    inside = (slot, f"{slot}/")
-    return "\n".join(
-        block.text
-        for block in blocks
-        if block.container.is_article and (block.container.path == inside[0] or block.container.path.startswith(inside[1]))
-    )
-
-
-def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the uses of each container over the pages of a host in a batch."""
-    for batch in batches:
-        sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-        for host, page, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            for use in uses(page, html):
-                total = sums[host, use.path]
-                for k, value in enumerate(use[1:]):
-                    total[k] += value
-        if sums:
-            rows = [(*key, *total) for key, total in sums.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in zip(*rows, strict=True)],
-                ["host", "path", "pages", "times", "vector", "text"],
-            )
-
-
-def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The main slot of each host."""
-    for batch in batches:
-        slots = [
-            main_slot([Use(u["path"], u["pages"], u["times"], int(u["vector"]), u["text"]) for u in template.as_py()])
-            for template in batch.column("template")
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(slots, pa.string())], ["host", "slot"])
-
-
-def host_of(url: str) -> F.Column:
-    return F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-
+        size[block.element] += block.plain
+        beside[block.element] += block.plain * (block.tag not in HEADINGS)
+        titled[block.element] |= block.tag == "h1"
+    for k in range(len(elements) - 1, 0, -1):
+        around = elements[k].around
+        size[around] += size[k]
+        titled[around] |= titled[k]
+        beside[around] += beside[k] * (not elements[k].is_hinted)
+    out = [False] * len(elements)
+    for k, element in enumerate(elements[1:], 1):
+        free = beside[element.around]
+        out[k] = out[element.around]
+        if element.is_hinted and not out[k]:
+            out[k] = (2 * size[k] > size[0]) + titled[k] + (free <= min(LITTLE, LITTLE_SHARE * size[k])) < 2
+        # From here on: all running text around what lies in this container.
+        beside[k] = free + beside[k] * element.is_hinted
+    return out
+
+
+def article_blocks(html: str | None) -> tuple[list[Element], list[Block]]:
+    """The containers of a page, and its blocks outside parts that are not the article."""
+    elements, blocks = outline(html)
+    out = barred(elements, blocks)
+    return elements, [block for block in blocks if not out[block.element]]
+
+
+def most_text(elements: list[Element], blocks: list[Block]) -> int:
+    """The innermost container that holds most of the text."""
+    size = [0] * len(elements)
+    for block in blocks:
+        size[block.element] += block.plain
+    for k in range(len(elements) - 1, 0, -1):
+        size[elements[k].around] += size[k]
+    return max(k for k in range(len(elements)) if size[k] >= MAIN_SHARE * size[0])
 
-def host_slots(pages: DataFrame) -> DataFrame:
-    """``host`` and the path of its main ``slot``, from all pages.
 
-    Only containers that at least half of a host's pages have are gathered, which are
-    no more than twice as many as a page has.
-    """
-    folder = work_dir(pages.sparkSession, "containers")
-    (
-        pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url").alias("page"), "html")
-        .mapInArrow(count_uses, "host string, path string, pages long, times long, vector long, text long")
-        .groupBy("host", "path")
-        .agg(
-            F.sum("pages").alias("pages"),
-            F.sum("times").alias("times"),
-            F.sum(F.col("vector").cast("decimal(38,0)")).cast("string").alias("vector"),
-            F.sum("text").alias("text"),
-        )
-        .write.parquet(folder)
-    )
-    counts = pages.sparkSession.read.schema(
-        "host string, path string, pages long, times long, vector string, text long"
-    ).parquet(folder)
-    # Every page has the outermost container, whose path is empty.
-    sizes = counts.where("path = ''").select("host", F.col("pages").alias("all_pages"))
-    return (
-        counts.join(sizes, "host")
-        .where(F.col("pages") * 2 >= F.col("all_pages"))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("path", "pages", "times", "vector", "text")).alias("template"))
-        .mapInArrow(deduce, "host string, slot string")
-    )
+def extract(html: str | None) -> str:
+    """The blocks of the article, one a line."""
+    elements, blocks = article_blocks(html)
+    slot = most_text(elements, blocks)
+    inside = [k == slot for k in range(len(elements))]
+    for k, element in enumerate(elements[1:], 1):
+        inside[k] |= inside[element.around]
+    return "\n".join(block.text for block in blocks if inside[block.element])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -255,23 +180,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                extract(html.as_py(), slot.as_py())
-                for html, slot in zip(batch.column("html"), batch.column("slot"), strict=True)
-            ]
+            texts = [extract(html.as_py()) for html in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    # The pages of a large host meet copies of its slot in several places.
-    slots = host_slots(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt")
-    return (
-        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of("url").alias("host"), salt)
-        .join(slots, ["host", "salt"], "left")
-        .select("page_id", "url", "html", "slot")
-        .mapInArrow(run, "page_id long, url string, text string, n_chars long")
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
+        run, "page_id long, url string, text string, n_chars long"
     )
 
 

@@ -24,6 +24,26 @@ def test_only_the_article_of_a_page_stays(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+STORY = "The river rose in the night and the market stayed shut until noon. " * 3
+
+
+def texts_of(spark, pages):
+    rows = [(k, f"https://{k}.example/", html) for k, html in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text.split("\n") for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_an_article_in_a_form_or_a_layout_element_stays(spark):
+    story, comments = f"<h1>Flood</h1><p>{STORY}</p>", f"<div class=comments><p>{STORY * 20}</p></div>"
+    pages = [
+        f"<body><form><nav><a href=x>Home</a></nav>{story}</form><footer>us</footer>",
+        f'<body><div class="layout has-sidebar"><div>{story}</div><div class="sidebar">More</div></div>',
+        f"<body><form><div>{story}</div>{comments}</form>",
+        f"<body><article>{story}</article>{comments}",
+    ]
+    assert texts_of(spark, pages) == [["Flood", STORY.strip()]] * 4
+
+
 def test_languages_and_their_spans(spark):
     chance = random.Random(1)
     sounds = {"aa": ["lora", "mita", "sena", "tolira"], "bb": ["kzuk", "wrov", "zwik", "kruvz"], "cc": ["мир", "дома", "лес"]}

@@ -3,7 +3,7 @@
 A page is a tree of containers (elements that hold blocks of text).  Parts that are never
 the article, such as menus, forms or reader comments, are told by their names and by where
 the text and the main heading of the page are.  The main slot is the innermost container
-that holds most of the text that is left; its blocks are the text of the page.
+around all running text that is left; its blocks are the text of the page.
 
 Defined results: a missing or empty page has an empty text; repeated rows get the same
 text; an empty table gives no rows; other columns are not read.
@@ -43,7 +43,6 @@ NEVER_ARTICLE_WORDS = frozenset(
     " subscribe sidebar menu nav navigation navbar breadcrumb breadcrumbs header masthead footer comment comments"
     " respond disqus share sharing social related login search form widget complementary contentinfo".split()
 )
-MAIN_SHARE = 0.6
 HEADINGS = frozenset("h1 h2".split())
 # Running text beside a part that is too little to be an article: as a share of the part, and in characters.
 LITTLE_SHARE, LITTLE = 0.05, 80
@@ -68,6 +67,11 @@ class Block(NamedTuple):
     plain: int
     tag: str
 
+    @property
+    def is_running(self) -> bool:
+        return self.tag in HEADINGS or 2 * self.plain > len(self.text)
+
+
 def words_of(attributes: str) -> list[str]:
     """The words in the class, id and role of an element."""
     return [word.lower() for found in NAMED.findall(attributes) for word in WORD.findall("".join(found[1:]))]
@@ -155,20 +159,20 @@ def article_blocks(html: str | None) -> tuple[list[Element], list[Block]]:
     return elements, [block for block in blocks if not out[block.element]]
 
 
-def most_text(elements: list[Element], blocks: list[Block]) -> int:
-    """The innermost container that holds most of the text."""
-    size = [0] * len(elements)
-    for block in blocks:
-        size[block.element] += block.plain
-    for k in range(len(elements) - 1, 0, -1):
-        size[elements[k].around] += size[k]
-    return max(k for k in range(len(elements)) if size[k] >= MAIN_SHARE * size[0])
+def innermost_around(elements: list[Element], inner: set[int]) -> int:
+    """The innermost container that holds all the given ones."""
+    inner = set(inner)
+    while len(inner) > 1:
+        last = max(inner)  # opened last, so none of the others lies in it
+        inner.remove(last)
+        inner.add(elements[last].around)
+    return inner.pop() if inner else 0
 
 
 def extract(html: str | None) -> str:
     """The blocks of the article, one a line."""
     elements, blocks = article_blocks(html)
-    slot = most_text(elements, blocks)
+    slot = innermost_around(elements, {block.element for block in blocks if block.is_running})
     inside = [k == slot for k in range(len(elements))]
     for k, element in enumerate(elements[1:], 1):
         inside[k] |= inside[element.around]

@@ -44,6 +44,16 @@ def test_an_article_in_a_form_or_a_layout_element_stays(spark):
     assert texts_of(spark, pages) == [["Flood", STORY.strip()]] * 4
 
 
+def test_title_and_lead_beside_the_body_stay(spark):
+    table = f"<table><tr><td>{STORY}</table>"
+    pages = [
+        f"<article><h1>Flood</h1><p>Lead</p><div class=body><p>{STORY}</div></article>",
+        f"<div id=top><a href=x>Home page</a></div><article><header><h1><a href=y>Flood</a></h1></header><p>Lead</p>{table}",
+        f"<div><h1>Flood</h1></div><div><p>Lead</p></div><div><ul><li>{STORY}</ul></div>",
+    ]
+    assert texts_of(spark, pages) == [["Flood", "Lead", STORY.strip()]] * 3
+
+
 def test_languages_and_their_spans(spark):
     chance = random.Random(1)
     sounds = {"aa": ["lora", "mita", "sena", "tolira"], "bb": ["kzuk", "wrov", "zwik", "kruvz"], "cc": ["мир", "дома", "лес"]}

@@ -1,25 +1,42 @@
-"""Main text of web pages.
+"""Main text of web pages, without the template that the pages of a host share.
 
 A page is a tree of containers (elements that hold blocks of text).  Parts that are never
 the article, such as menus, forms or reader comments, are told by their names and by where
-the text and the main heading of the page are.  The main slot is the innermost container
-around all running text that is left; its blocks are the text of the page.
+the text and the main heading of the page are.
 
-Defined results: a missing or empty page has an empty text; repeated rows get the same
-text; an empty table gives no rows; other columns are not read.
+The tokens of a page are its containers, told apart by their path, and its texts, told
+apart by path and wording.  Tokens of a host with equal occurrence vectors (as often in
+each page) form a class.  A text belongs to the template if the container right around it is
+in its class, so that this container never comes without it, or if nearly all pages have it.
+Texts that only copies of one address share do not count.
+
+What is left lies in slots.  The main slot is the innermost container around all running
+text that is left; its blocks are the text of the page.
+
+Occurrence vectors are compared by a sum of hashes, one for each page and count.  Such sums
+add up over any split of the pages, so a host with a third of all pages is aggregated like
+any other and no task holds its pages.
+
+Defined results: a missing or empty page has an empty text; pages without a host form one
+group; a host with fewer than ``LEAST_PAGES`` pages has no template; a page that has nothing
+but template text keeps it; repeated rows get the same text; an empty table gives no rows;
+other columns are not read.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from surveyframe.session import work_dir
 from surveyframe.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -46,6 +63,11 @@ NEVER_ARTICLE_WORDS = frozenset(
 HEADINGS = frozenset("h1 h2".split())
 # Running text beside a part that is too little to be an article: as a share of the part, and in characters.
 LITTLE_SHARE, LITTLE = 0.05, 80
+LEAST_PAGES = 5
+# Shares of a host's pages: of a text that is template by itself, and of any token compared.
+NEARLY_ALL, LEAST_SHARE = 0.9, 0.25
+HASH_BITS = 44
+SALTS = 16
 
 # Inside an article these name its own header, with its title.
 OWN_HEADER = frozenset("header masthead".split())
@@ -169,9 +191,20 @@ def innermost_around(elements: list[Element], inner: set[int]) -> int:
     return inner.pop() if inner else 0
 
 
-def extract(html: str | None) -> str:
-    """The blocks of the article, one a line."""
+def number_of(token: str) -> int:
+    return xxh64_intdigest(token) >> 1
+
+
+def text_number(element: Element, block: Block) -> int:
+    return number_of(f"{element.path}\n{block.text}")
+
+
+def extract(html: str | None, template: Collection[int] = ()) -> str:
+    """The blocks of the article, one a line, without the texts of the template."""
     elements, blocks = article_blocks(html)
+    if template:
+        own = [block for block in blocks if text_number(elements[block.element], block) not in template]
+        blocks = own if any(block.is_running for block in own) else blocks
     slot = innermost_around(elements, {block.element for block in blocks if block.is_running})
     inside = [k == slot for k in range(len(elements))]
     for k, element in enumerate(elements[1:], 1):
@@ -179,19 +212,122 @@ def extract(html: str | None) -> str:
     return "\n".join(block.text for block in blocks if inside[block.element])
 
 
+def page_tokens(html: str | None) -> Counter[tuple[int, int]]:
+    """How often a page has each token: its number, and for a text that of the container right around it, else 0."""
+    elements, blocks = article_blocks(html)
+    paths = [number_of(element.path) for element in elements]
+    found = Counter((path, 0) for path in paths)
+    found.update((text_number(elements[block.element], block), paths[block.element]) for block in blocks)
+    return found
+
+
+def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the tokens of each host in a batch: pages, occurrence vector, and the least hash in it."""
+    for batch in batches:
+        sums: dict[tuple[str, int, int], list[int]] = {}
+        for host, address, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for token, count in page_tokens(html).items():
+                part = xxh64_intdigest(f"{address} {count}") >> (64 - HASH_BITS)
+                total = sums.setdefault((host, *token), [0, 0, part])
+                total[0] += 1
+                total[1] += part
+                total[2] = min(total[2], part)
+        if sums:
+            rows = [(*key, *total) for key, total in sums.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column) for column in zip(*rows, strict=True)],
+                ["host", "token", "around", "pages", "vector", "least"],
+            )
+
+
+def template_texts(tokens: list[dict], all_pages: int) -> list[int]:
+    """The numbers of the texts that belong to the template of a host."""
+    containers = {token["token"]: token["vector"] for token in tokens if not token["around"]}
+    return [
+        token["token"]
+        for token in tokens
+        if token["around"]
+        # Equal hashes throughout: all at one address.
+        and int(token["vector"]) != token["pages"] * token["least"]
+        and (token["pages"] >= NEARLY_ALL * all_pages or token["vector"] == containers.get(token["around"]))
+    ]
+
+
+def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The template of each host that has one."""
+    for batch in batches:
+        rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        found = [(host, texts) for host, pages, tokens in rows if (texts := template_texts(tokens, pages))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([host for host, _ in found], pa.string()), pa.array([x for _, x in found], pa.list_(pa.int64()))],
+            ["host", "template"],
+        )
+
+
+def host_of(url: str) -> F.Column:
+    return F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and the numbers of the texts in its ``template``, from all pages.
+
+    Only tokens that a quarter of a host's pages have are gathered, which are no more than
+    four times as many as a page has.
+    """
+    spark = pages.sparkSession
+    folder = work_dir(spark, "page-templates")
+    address = F.xxhash64(F.coalesce("url", F.col("page_id").cast("string")))
+    (
+        pages.select(host_of("url").alias("host"), address.alias("address"), "html")
+        .mapInArrow(count_tokens, "host string, token long, around long, pages long, vector long, least long")
+        .groupBy("host", "token", "around")
+        .agg(
+            F.sum("pages").alias("pages"),
+            F.sum(F.col("vector").cast("decimal(38,0)")).cast("string").alias("vector"),
+            F.min("least").alias("least"),
+        )
+        .where(F.col("pages") >= LEAST_PAGES)
+        .write.parquet(f"{folder}/tokens")
+    )
+    counts = spark.read.schema("host string, token long, around long, pages long, vector string, least long").parquet(
+        f"{folder}/tokens"
+    )
+    # Every page has the outermost container, whose path is empty.
+    sizes = counts.where((F.col("token") == number_of("")) & (F.col("around") == 0))
+    (
+        counts.join(sizes.select("host", F.col("pages").alias("all_pages")), "host")
+        .where(F.col("pages") >= F.col("all_pages") * LEAST_SHARE)
+        .groupBy("host", "all_pages")
+        .agg(F.collect_list(F.struct("token", "around", "pages", "vector", "least")).alias("tokens"))
+        .mapInArrow(deduce, "host string, template array<long>")
+        .write.parquet(f"{folder}/texts")
+    )
+    # Written, so that the planner sees how small it is before it moves pages for a join.
+    return spark.read.schema("host string, template array<long>").parquet(f"{folder}/texts")
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Per page: its main text and the number of its characters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract(html.as_py()) for html in batch.column("html")]
+            texts = [
+                extract(html.as_py(), frozenset(template.as_py() or ()))
+                for html, template in zip(batch.column("html"), batch.column("template"), strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
-        run, "page_id long, url string, text string, n_chars long"
+    # The pages of a large host meet copies of its template in several places.
+    templates = host_templates(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt")
+    return (
+        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of("url").alias("host"), salt)
+        .join(templates, ["host", "salt"], "left")
+        .select("page_id", "url", "html", "template")
+        .mapInArrow(run, "page_id long, url string, text string, n_chars long")
     )
 
 

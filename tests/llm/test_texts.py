@@ -54,6 +54,18 @@ def test_title_and_lead_beside_the_body_stay(spark):
     assert texts_of(spark, pages) == [["Flood", "Lead", STORY.strip()]] * 3
 
 
+def test_texts_of_the_template_go(spark):
+    """A notice on every page, and an advert that its element never comes without, have no telling names."""
+    advert = "<section class=box><p>Buy our umbrellas today</p></section>"
+    rows = [
+        (k, f"https://c.example/{k}", f"<article><h1>Day {k}</h1><p>We count visits.</p>{advert * (k % 2)}<p>{k} {STORY}</p><p>{'Rain.' * (k % 3 > 0)}")
+        for k in range(12)
+    ]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {k: "\n".join([f"Day {k}", f"{k} {STORY}".strip()] + ["Rain."] * (k % 3 > 0)) for k in range(12)}
+    assert {r.page_id: r.text for r in found} == expected
+
+
 def test_languages_and_their_spans(spark):
     chance = random.Random(1)
     sounds = {"aa": ["lora", "mita", "sena", "tolira"], "bb": ["kzuk", "wrov", "zwik", "kruvz"], "cc": ["мир", "дома", "лес"]}

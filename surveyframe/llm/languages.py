@@ -11,6 +11,8 @@ of their id.  Language, source and ids of a document take no part in its predict
 Defined results: a missing text, or one without a letter, is ``und`` with score 0, and so
 is every text if nothing was learnt; repeated rows get the same answer; an empty table
 gives no rows; columns of the documents keep their names and values when filtering.
+Letters of a script that no learnt language uses count for none, so a text wholly in such a
+script has score 0 and is not known.
 """
 
 from __future__ import annotations
@@ -91,6 +93,7 @@ class WordScores(dict):
         self.new: list[str] = []
         self.scores = np.empty((0, len(self.model.names)), np.float32)
         self.letters = np.empty(0, np.int32)
+        self.learnt = np.empty(0, bool)
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
@@ -98,19 +101,22 @@ class WordScores(dict):
         return number
 
     def score_new(self) -> None:
-        """Extend ``scores`` and ``letters`` to all numbered words."""
+        """Extend ``scores``, ``letters`` and ``learnt`` (is the script) to all numbered words."""
         found = [letters_of(word) for word in self.new]
         scores = np.zeros((len(found), len(self.model.names)), np.float32)
+        learnt = np.zeros(len(found), bool)
         spelt = [k for k, letters in enumerate(found) if letters]
         groups = [letter_groups(found[k]) for k in spelt]
         if spelt:
             begins = np.cumsum([0, *map(len, groups[:-1])])
             sums = np.add.reduceat(self.model.groups[np.concatenate(groups).astype(np.int64)], begins)
             allowed = self.model.allowed[[script_of(found[k]) for k in spelt]]
+            learnt[spelt] = allowed.any(1)
             sums -= sums.max(1, keepdims=True)
             scores[spelt] = np.where(allowed, sums, EXCLUDED) * allowed.any(1, keepdims=True)
         self.scores = np.concatenate([self.scores, scores])
         self.letters = np.concatenate([self.letters, np.array([len(x) for x in found], np.int32)])
+        self.learnt = np.concatenate([self.learnt, learnt])
         self.new = []
 
 
@@ -171,9 +177,10 @@ def label_texts(table: WordScores, texts: list[str | None], switch: float = SWIT
         return Labelled(np.full(len(texts), -1), np.zeros(len(texts)), lengths, np.full(len(words), -1))
     table.score_new()
     chosen = best_languages(table.scores, words, lengths, switch)
-    place = np.repeat(np.arange(len(texts)), lengths) * names + chosen
-    letters = np.bincount(place, table.letters[words], len(texts) * names).reshape(-1, names)
-    whole = letters.sum(1)
+    text = np.repeat(np.arange(len(texts)), lengths)
+    found = table.letters[words]
+    letters = np.bincount(text * names + chosen, found * table.learnt[words], len(texts) * names).reshape(-1, names)
+    whole = np.bincount(text, found, len(texts))
     return Labelled(
         np.where(whole > 0, letters.argmax(1), -1), letters.max(1) / np.maximum(whole, 1), lengths, chosen
     )
@@ -284,7 +291,7 @@ def keep_known(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = held(("languages", model.key), lambda: WordScores(model))
         for batch in in_slices(batches):
-            yield batch.filter(pa.array(label_texts(table, batch.column("text").to_pylist()).language >= 0))
+            yield batch.filter(pa.array(label_texts(table, batch.column("text").to_pylist()).share > 0))
 
     return docs.mapInArrow(run, docs.schema)
 

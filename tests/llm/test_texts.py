@@ -72,11 +72,13 @@ def test_languages_and_their_spans(spark):
     rows = [(k, " ".join(chance.choices(sounds[lang], k=30)), lang, "") for k in range(150) for lang in [[*sounds][k % 3]]]
     mixed = " ".join(["lora mita sena tolira"] * 8 + ["kzuk wrov zwik kruvz"] * 5)
     rows += [(900, mixed, None, None), (901, None, "aa", None), (902, "12 !!", "aa", None), (903, "", None, None)]
+    rows += [(904, "λόγος άνθρωπος", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = {r.doc_id: r for r in identify_languages(docs).collect()}
     assert all(found[doc_id].lang_pred == lang for doc_id, _, lang, _ in rows[:150])
     assert [tuple(span) for span in found[900].spans] == [("aa", 32), ("bb", 20)]
     assert [(found[k].lang_pred, found[k].score) for k in (901, 902, 903)] == [("und", 0.0)] * 3
+    assert found[904].lang_pred in sounds and found[904].score == 0
     assert keep_known(docs).count() == 151 and keep_known(docs).columns == docs.columns
     assert identify_languages(docs.where("doc_id < 0")).count() == 0
     assert {r.lang_pred for r in identify_languages(docs.where("lang is null")).collect()} == {"und"}

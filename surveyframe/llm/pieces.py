@@ -7,7 +7,8 @@ relaxes the best score at that position, and the best path backwards gives the i
 Models of merges (BPE) have ranks in place of probabilities.  For them a piece counts
 only if it is stable beside the best piece before it, that is, if merging the text of
 the two by rank gives just these two.  One piece per position passes, and the ids equal
-those of merging the whole text.
+those of merging the whole text.  The kind of a model is read from its file; a file whose
+ids would differ from the library's is refused.
 
 No piece goes on from another character into a space, so texts are encoded in units of
 spaces and what follows them, and common units are remembered.
@@ -29,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from surveyframe.llm.workers import held
 from surveyframe.sources.tables import read_table
@@ -36,6 +38,8 @@ from surveyframe.sources.tables import read_table
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONGEST_KEPT = 64
+BYTES = -1  # in place of an id: a character by its bytes
+UNKNOWN_PENALTY = 10.0
 PIECES_SCHEMA = "doc_id long, n_tokens long, ids array<int>, is_exact boolean"
 
 
@@ -52,6 +56,11 @@ class PieceCodec:
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in pieces.items():
             self.automaton.add_word(piece, (piece, number, len(piece), score))
+        if not merges:
+            # A character that only longer pieces have can also stand by its bytes, at the library's price.
+            price = min((score for _, score in pieces.values()), default=0.0) - UNKNOWN_PENALTY
+            for character in {c for piece in pieces for c in piece} - pieces.keys():
+                self.automaton.add_word(character, (character, BYTES, 1, price))
         self.automaton.make_automaton()
         self.characters = {c for piece in pieces for c in piece}
         self.stable_pairs: dict[tuple[str, str], bool] = {}
@@ -61,12 +70,24 @@ class PieceCodec:
 
     @classmethod
     def from_file(cls, model_path: str) -> PieceCodec:
-        """The pieces of a model of merges with byte fallback."""
+        """The pieces of a model of merges or of probabilities, with byte fallback."""
         model = SentencePieceProcessor(model_file=model_path)
-        numbers = range(model.get_piece_size())
-        special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in numbers]
-        pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in numbers if not special[i]}
-        return cls(pieces, [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)], merges=True)
+        sample = "ﬁ  ½\tx "
+        if model.normalize(sample) != SPACE + sample.replace(" ", SPACE):
+            raise ValueError(f"{model_path}: ids need a model that leaves characters as they are")
+        proto = ModelProto.FromString(model.serialized_model_proto())
+        kind, types = proto.trainer_spec.model_type, ModelProto.SentencePiece
+        if kind not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
+            raise ValueError(f"{model_path}: neither a model of merges nor of probabilities")
+        if not proto.trainer_spec.byte_fallback:
+            raise ValueError(f"{model_path}: characters without a piece need byte fallback")
+        pieces = {p.piece: (i, p.score) for i, p in enumerate(proto.pieces) if p.type == types.NORMAL}
+        if any(p.type in (types.USER_DEFINED, types.UNUSED) for p in proto.pieces) or any(
+            SPACE in piece.lstrip(SPACE) for piece in pieces
+        ):
+            raise ValueError(f"{model_path}: pieces set by hand, unused or across words are not supported")
+        byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
+        return cls(pieces, byte_ids, merges=kind == TrainerSpec.BPE)
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours by rank until no two form a piece; the first goes first on a tie."""
@@ -102,8 +123,11 @@ class PieceCodec:
                 best[last + 1] = (before[0] + score, piece, number, last + 1 - length)
         ids, at = [], len(text)
         while at:
-            _, _, number, at = best[at]
-            ids.append(number)
+            _, piece, number, at = best[at]
+            if number == BYTES:
+                ids += [self.byte_ids[value] for value in reversed(piece.encode())]
+            else:
+                ids.append(number)
         return ids[::-1]
 
     def unit_ids(self, unit: str) -> bytes:

@@ -1,15 +1,16 @@
 """Token files, packing, counts and piece ids against the tokenizer libraries themselves."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
-from llm.rows import ODD_TEXTS, SCHEMA, documents
+from llm.rows import ODD_TEXTS, SCHEMA, WORDS, documents
 from surveyframe.llm.grammar_files import Expander, compress, read_token_files, write_token_files
 from surveyframe.llm.packing import Limits, pack, pack_documents
 from surveyframe.llm.pieces import PieceCodec, encode_pieces
@@ -113,6 +114,31 @@ def test_best_path_has_the_best_score():
         assert sum(score[i] for i in codec.best_path(text)) == pytest.approx(best(text))
 
 
+def test_the_kind_of_a_model_is_read_from_its_file(tmp_path):
+    chance = random.Random(6)
+    texts = [" ".join(chance.choices(WORDS, k=12)) for _ in range(300)]
+
+    def train(name, **options):
+        SentencePieceTrainer.train(
+            sentence_iterator=iter(texts),
+            model_prefix=str(tmp_path / name),
+            vocab_size=330,
+            hard_vocab_limit=False,
+            byte_fallback=True,
+            remove_extra_whitespaces=False,
+            minloglevel=2,
+            **options,
+        )
+        return str(tmp_path / f"{name}.model")
+
+    path = train("plain", normalization_rule_name="identity")
+    codec, model = PieceCodec.from_file(path), SentencePieceProcessor(model_file=path)
+    for text in [*texts[:50], "stonemarket  riverine É漢 x"]:
+        assert codec.encode(text).tolist() == model.encode(text)
+    with pytest.raises(ValueError, match="as they are"):
+        PieceCodec.from_file(train("normal", normalization_rule_name="nmt_nfkc"))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     folder = work_dir(spark, "test-no-tokens")

@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,6 @@ from surveyframe.sources.tables import read_table
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
 LEAST_COUNT = 24
-ROUNDS = 6
 
 BLOCK_SCHEMA = (
     "part int, block int, part_start long, doc_ids array<long>, doc_tokens array<long>,"
@@ -85,16 +85,19 @@ def replace_pairs(symbols: np.ndarray, pairs: np.ndarray, first_new: int) -> np.
     return symbols[stays]
 
 
-def compress(ids: np.ndarray, least: int = LEAST_COUNT, rounds: int = ROUNDS) -> Grammar:
-    """Re-Pair in rounds: the most frequent pairs first, then ever rarer ones."""
+def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> Grammar:
+    """Re-Pair in rounds: the most frequent pairs first, then ever rarer ones, until none occurs ``least`` times."""
     first_rule = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, lengths = ids.astype(np.uint32), [], [np.ones(first_rule, np.int64)]
     known = first_rule
-    for turn in range(rounds):
+    for turn in count():
         if len(symbols) < 2:
             break
-        pairs = frequent_pairs(symbols, max(least, len(symbols) >> (8 + 2 * turn)))
+        bound = max(least, len(symbols) >> (8 + 2 * turn))
+        pairs = frequent_pairs(symbols, bound)
         if not len(pairs):
+            if bound == least:
+                break
             continue
         symbols = replace_pairs(symbols, pairs, known)
         both = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.int64)

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from tokenizers import Tokenizer
 
 from llm.rows import ODD_TEXTS, SCHEMA, WORDS, documents
-from surveyframe.llm.grammar_files import Expander, compress, read_token_files, write_token_files
+from surveyframe.llm.grammar_files import LEAST_COUNT, Expander, compress, frequent_pairs, read_token_files, write_token_files
 from surveyframe.llm.packing import Limits, pack, pack_documents
 from surveyframe.llm.pieces import PieceCodec, encode_pieces
 from surveyframe.llm.token_counts import ChunkedCounter, count_tokens
@@ -36,6 +36,13 @@ def test_grammar_gives_back_every_range():
         assert (expander.ids(len(ids) // 3, len(ids) // 2) == ids[len(ids) // 3 : len(ids) // 2]).all()
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.random.default_rng(7).integers(0, 40_000, 4096), 30).astype(np.uint32)
+    grammar = compress(ids)
+    assert not len(frequent_pairs(grammar.symbols, LEAST_COUNT)) and grammar.lengths.max() > 64
+    assert (Expander(grammar).ids(0, len(ids)) == ids).all()
+
+
 def test_token_files_hold_all_ids_in_order(spark, library_ids):
     rows, docs = documents(spark)
     folder = work_dir(spark, "test-token-files")

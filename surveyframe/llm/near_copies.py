@@ -193,8 +193,15 @@ def in_blocks(placed: DataFrame, block: int) -> DataFrame:
     )
 
 
+def check_reach(most_bits: int) -> None:
+    """The anchors meet all pairs up to ``MOST_BITS`` bits apart; beyond that, links would be lost."""
+    if most_bits > MOST_BITS:
+        raise ValueError(f"most_bits is {most_bits}; links are complete up to {MOST_BITS} only")
+
+
 def near_links(prints: DataFrame, most_bits: int = MOST_BITS, block: int = BLOCK) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct fingerprints of ``prints`` like all links do."""
+    check_reach(most_bits)
     placed = prints.mapInArrow(at_anchors, "anchor long, print long, is_home boolean")
     return (
         in_blocks(placed, block)
@@ -206,6 +213,7 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS, block: int = BLOCK
 
 def written_groups(docs: DataFrame, words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
     """The written fingerprints of all documents, and ``root`` for each distinct ``print``."""
+    check_reach(most_bits)
     spark = docs.sparkSession
     folder = work_dir(spark, "fingerprints")
     fingerprints(docs, words).write.parquet(folder)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from llm.rows import SCHEMA, documents
@@ -58,6 +59,15 @@ def test_near_copies_match_comparing_all_pairs(spark):
     assert find_near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_beyond_the_reach_of_anchors_are_refused(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for run in (find_near_copies, keep_one_of_each_group):
+        with pytest.raises(ValueError, match="most_bits"):
+            run(docs, most_bits=4)
+    with pytest.raises(ValueError, match="most_bits"):
+        near_links(spark.createDataFrame([], "print long"), most_bits=4)
+
+
 def test_anchors_lose_no_link(spark):
     random = np.random.default_rng(3)
     centres = random.integers(0, 1 << 63, 40, dtype=np.uint64)

@@ -12,6 +12,8 @@ folder; each function returns the table read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,18 +43,22 @@ def survey_tsv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(spark, parsed, work_dir(spark, "survey_tsv_load"))
 
 
-def split_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def split_deliveries(
+    spark: SparkSession, lines: DataFrame, root: str, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Write well-formed lines as typed rows and malformed lines apart, in one pass.
 
     Every data line is parsed and checked once and written under ``root``
     into ``status=typed`` or ``status=quarantine`` (a quarantined line keeps
-    its typed fields too, for chasing the defect).  Returns (typed rows,
-    quarantine report), both read back from the written table.
+    its typed fields too, for chasing the defect).  Returns (typed rows with
+    the ``keep`` columns of ``lines``, quarantine report), both read back from
+    the written table.
     """
     status = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
-    checked_lines(lines).withColumn("status", status).write.partitionBy("status").parquet(root)
-    table = spark.read.parquet(root)
-    typed = table.where(F.col("status") == "typed").select("file_name", "line_no", *PERSON_SCHEMA.fieldNames())
+    checked = checked_lines(lines, keep).withColumn("status", status)
+    checked.write.partitionBy("status").parquet(root)
+    table = spark.read.schema(checked.schema).parquet(root)
+    typed = table.where(F.col("status") == "typed").select("file_name", "line_no", *keep, *PERSON_SCHEMA.fieldNames())
     quarantine = table.where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
     return typed, quarantine
 

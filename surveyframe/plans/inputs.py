@@ -82,10 +82,13 @@ class SurveyInputs:
         provinces: DataFrame | None = None,
         cantons: DataFrame | None = None,
         geo: DataFrame | None = None,
+        survey_lines: DataFrame | None = None,
     ):
         self.spark = spark
         self.base_dir = base_dir
-        self._given = {"persons": persons, "provinces": provinces, "cantons": cantons, "geo": geo}
+        self._given = {
+            "persons": persons, "provinces": provinces, "cantons": cantons, "geo": geo, "survey_lines": survey_lines,
+        }
 
     def table(self, name: str) -> DataFrame:
         given = self._given.get(name)

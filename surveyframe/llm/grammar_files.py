@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count, repeat, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -53,27 +53,36 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
-def frequent_pairs(symbols: np.ndarray, least: int) -> np.ndarray:
-    """Neighbouring pairs seen at least ``least`` times, as ``left << 32 | right``, ascending."""
-    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    pairs.sort()
+def pairs_at(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The pairs of neighbours that begin at the given places, as ``left << 32 | right``."""
+    return symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+
+
+def crowded_places(symbols: np.ndarray, least: int) -> np.ndarray:
+    """Where pairs begin whose hash, and so perhaps they themselves, occurs ``least`` times."""
+    bits = max(8, len(symbols).bit_length() - 3)
+    hashes = symbols[:-1] * np.uint32(0x9E3779B1)
+    hashes += symbols[1:] * np.uint32(0x85EBCA6B)
+    hashes >>= np.uint32(32 - bits)
+    return np.flatnonzero((np.bincount(hashes, minlength=1 << bits) >= least)[hashes])
+
+
+def count_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
+    """The distinct pairs found at least ``least`` times, ascending."""
+    if not len(pairs):
+        return pairs
+    pairs = np.sort(pairs)
     firsts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
-    counts = np.diff(np.append(firsts, len(pairs)))
-    return pairs[firsts[counts >= least]]
-
-
-def replace_pairs(symbols: np.ndarray, pairs: np.ndarray, first_new: int) -> np.ndarray:
-    """Put symbol ``first_new + k`` for ``pairs[k]``, from left to right without overlaps."""
-    lefts, rights = (pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32)
-    is_left, is_right = np.zeros(first_new, bool), np.zeros(first_new, bool)
-    is_left[lefts] = is_right[rights] = True
-    at = np.flatnonzero(is_left[symbols[:-1]] & is_right[symbols[1:]])
-    found = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
-    rule = np.searchsorted(pairs, found)
-    hit = pairs[np.minimum(rule, len(pairs) - 1)] == found
-    at, rule = at[hit], rule[hit]
-    if not len(at):
-        return symbols
+    return pairs[firsts[np.diff(np.append(firsts, len(pairs))) >= least]]
+
+
+def frequent_pairs(symbols: np.ndarray, least: int) -> np.ndarray:
+    """Neighbouring pairs seen at least ``least`` times, ascending."""
+    return count_pairs(pairs_at(symbols, crowded_places(symbols, least)), least)
+
+
+def replace_pairs(symbols: np.ndarray, at: np.ndarray, rule: np.ndarray, first_new: int) -> np.ndarray:
+    """Put symbol ``first_new + rule`` for the pairs at the given places, from left to right without overlaps."""
     # Of pairs that overlap in a chain, every second one is replaced.
     new_chain = np.concatenate(([True], np.diff(at) > 1))
     place = np.arange(len(at)) - np.maximum.accumulate(np.where(new_chain, np.arange(len(at)), 0))
@@ -86,20 +95,32 @@ def replace_pairs(symbols: np.ndarray, pairs: np.ndarray, first_new: int) -> np.
 
 
 def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> Grammar:
-    """Re-Pair in rounds: the most frequent pairs first, then ever rarer ones, until none occurs ``least`` times."""
+    """Re-Pair in rounds: the most frequent pairs first, then ever rarer ones, until none occurs ``least`` times.
+
+    Replacing a pair everywhere leaves none of it and adds no other old pair.  So once all
+    pairs have been counted against ``least``, only those with a symbol of the last round are.
+    """
     first_rule = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, lengths = ids.astype(np.uint32), [], [np.ones(first_rule, np.int64)]
-    known = first_rule
-    for turn in count():
-        if len(symbols) < 2:
-            break
-        bound = max(least, len(symbols) >> (8 + 2 * turn))
-        pairs = frequent_pairs(symbols, bound)
+    known, newest = first_rule, 0
+    bounds = chain(takewhile(lambda bound: bound > least, (len(ids) >> (8 + 2 * turn) for turn in count())), repeat(least))
+    for bound in bounds:
+        if newest:
+            fresh = symbols >= newest
+            at = np.flatnonzero(fresh[:-1] | fresh[1:])
+        else:
+            at = crowded_places(symbols, bound) if len(symbols) > 1 else np.empty(0, np.int64)
+        found = pairs_at(symbols, at)
+        pairs = count_pairs(found, bound)
+        if bound == least:
+            newest = known
         if not len(pairs):
             if bound == least:
                 break
             continue
-        symbols = replace_pairs(symbols, pairs, known)
+        rule = np.searchsorted(pairs, found)
+        hit = pairs[np.minimum(rule, len(pairs) - 1)] == found
+        symbols = replace_pairs(symbols, at[hit], rule[hit], known)
         both = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.int64)
         rules.append(both)
         so_far = np.concatenate(lengths)

@@ -115,12 +115,14 @@ def pack(tokens: np.ndarray, prompts: np.ndarray, limits: Limits) -> Iterator[Pi
         sequence += 1
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), pool: int = POOL) -> DataFrame:
-    """Encode ``text`` (and ``prompt`` before it, if there is such a column) and pack the ids.
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), pool: int = POOL, prompt: str | None = None
+) -> DataFrame:
+    """Encode ``text`` and pack the ids.
 
-    Ids of a prompt bear no loss.  Returns one row per piece, with the checksum of its ids.
+    For instruction data, ``prompt`` names the column whose ids come before those of the text
+    and bear no loss.  Returns one row per piece, with the checksum of its ids.
     """
-    has_prompt = "prompt" in docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer_path), np.array([END_ID], ID).tobytes()
@@ -148,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
 
         for batch in batches:
             for row in range(batch.num_rows):
-                before = encoder.encode(batch.column("prompt")[row].as_py()) if has_prompt else b""
+                before = encoder.encode(batch.column("before")[row].as_py()) if prompt else b""
                 doc_ids.append(batch.column("doc_id")[row].as_py())
                 prompts.append(len(before) // ID.itemsize)
                 texts.append(before + encoder.encode(batch.column("text")[row].as_py()) + end)
@@ -158,8 +160,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
         if texts:
             yield close()
 
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), *["prompt"] * has_prompt, "text"]
-    return docs.select(*columns).mapInArrow(run, PIECE_SCHEMA)
+    before = [F.col(prompt).alias("before")] if prompt else []
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *before, "text").mapInArrow(run, PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

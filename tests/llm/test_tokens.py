@@ -90,6 +90,16 @@ def test_packed_documents_cover_each_text(spark, library_ids):
     assert all(n == 4096 or n & (n - 1) == 0 for n in ends.values())
 
 
+def test_prompts_come_first_only_when_asked_for(spark, library_ids):
+    docs = spark.createDataFrame([(1, "two words", "a prompt")], "doc_id long, text string, prompt string")
+    alone, after = len(library_ids("two words")), len(library_ids("a prompt")) - 1
+    assert [r.length for r in pack_documents(docs.drop("prompt"), WORD_FILE).collect()] == [
+        r.length for r in pack_documents(docs, WORD_FILE).collect()
+    ]
+    assert {r.doc_tokens for r in pack_documents(docs, WORD_FILE).collect()} == {alone}
+    assert {r.doc_tokens for r in pack_documents(docs, WORD_FILE, prompt="prompt").collect()} == {alone + after}
+
+
 def test_chunked_counts_equal_whole_ones():
     model, counter = SentencePieceProcessor(model_file=PIECE_FILE), ChunkedCounter(PIECE_FILE, chunk=90, overlap=8)
     for text in [*filter(None, ODD_TEXTS), "one two  three\n" * 90, " " * 900, "é̀▁ " * 300]:

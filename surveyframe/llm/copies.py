@@ -110,22 +110,26 @@ def merge_tree(digests: DataFrame, tasks: int, keep: str = "largest") -> DataFra
     return runs
 
 
+def judge(digests: DataFrame, keep: str) -> DataFrame:
+    """The written ``digests(doc_id, row, digest)`` with the entry of each one's text."""
+    tasks = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return digests.join(merge_tree(digests, tasks, keep), "digest")
+
+
 def find_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """Per document: which row of its equals stays, their number, and its SHA-256.
 
     The digests are written first, so that row numbers stay the same when a task is run
     again.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "digests")
+    folder = work_dir(docs.sparkSession, "digests")
     docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.monotonically_increasing_id().alias("row"),
         digest().alias("digest"),
     ).write.parquet(folder)
-    digests = spark.read.schema("doc_id long, row long, digest binary").parquet(folder)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return digests.join(merge_tree(digests, tasks, keep), "digest").select(
+    digests = docs.sparkSession.read.schema("doc_id long, row long, digest binary").parquet(folder)
+    return judge(digests, keep).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -134,17 +138,27 @@ def find_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     )
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``kept(kept_id, kept_digest)`` names, one for each of its rows."""
-    rows = docs.withColumn("digest_of_text", digest())
-    same = rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["digest_of_text"] == kept["kept_digest"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "digest_of_text"]).drop("digest_of_text")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` as written with a number for every row, and the free name of that column.
+
+    Rows can then be dropped by number alone, so whole texts are sent around once at most.
+    """
+    name, folder = "row_number", work_dir(docs.sparkSession, "numbered")
+    while name in {column.lower() for column in docs.columns}:
+        name += "_"
+    rows = docs.withColumn(name, F.monotonically_increasing_id())
+    rows.write.parquet(folder)
+    return docs.sparkSession.read.schema(rows.schema).parquet(folder), name
 
 
 def keep_one_of_equals(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """The documents without exact copies, with all their columns."""
-    stays = find_copies(docs, keep).where("kept")
-    return keep_rows(docs, stays.select(F.col("keep_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest")))
+    rows, number = numbered(docs)
+    folder = work_dir(docs.sparkSession, "digests")
+    rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(number).alias("row"), digest().alias("digest")).write.parquet(folder)
+    digests = docs.sparkSession.read.schema("doc_id long, row long, digest binary").parquet(folder)
+    copies = judge(digests, keep).where("row <> keep_row").select(F.col("row").alias(number))
+    return rows.join(copies, number, "left_anti").drop(number)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,19 +26,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from surveyframe.llm.components import connected_components
-from surveyframe.llm.copies import digest, keep_rows
+from surveyframe.llm.copies import numbered
 from surveyframe.session import work_dir
 from surveyframe.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
-FINGERPRINTS = "doc_id long, digest binary, print long"
+FINGERPRINTS = "doc_id long, row long, print long"
 BLOCK = 1 << 15
 BLOCK_BITS = 31
 BLOCKS = (0, 32)  # where the two blocks begin; bits 31 and 63 lie in neither
@@ -65,19 +65,19 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``digest`` (SHA-256) and ``print`` (the SimHash as a signed long) of every document."""
+def fingerprints(docs: DataFrame, row: Column, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id``, the number ``row`` and ``print`` (the SimHash as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), words) for text in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("digest"), pa.array(prints.view(np.int64))],
-                ["doc_id", "digest", "print"],
+                [batch.column("doc_id"), batch.column("row"), pa.array(prints.view(np.int64))],
+                ["doc_id", "row", "print"],
             )
 
     columns = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), digest().alias("digest"), F.col("text").cast("binary").alias("text")
+        F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"), F.col("text").cast("binary").alias("text")
     )
     return columns.mapInArrow(run, FINGERPRINTS)
 
@@ -211,12 +211,12 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS, block: int = BLOCK
     )
 
 
-def written_groups(docs: DataFrame, words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+def written_groups(docs: DataFrame, row: Column, words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
     """The written fingerprints of all documents, and ``root`` for each distinct ``print``."""
     check_reach(most_bits)
     spark = docs.sparkSession
     folder = work_dir(spark, "fingerprints")
-    fingerprints(docs, words).write.parquet(folder)
+    fingerprints(docs, row, words).write.parquet(folder)
     written = spark.read.schema(FINGERPRINTS).parquet(folder)
     distinct = written.select("print").distinct()
     roots = connected_components(near_links(distinct, most_bits)).withColumnRenamed("node", "print")
@@ -225,7 +225,7 @@ def written_groups(docs: DataFrame, words: int, most_bits: int) -> tuple[DataFra
 
 def find_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Per document: its fingerprint, and the smallest id among all that links lead to."""
-    written, roots = written_groups(docs, words, most_bits)
+    written, roots = written_groups(docs, F.monotonically_increasing_id(), words, most_bits)
     rooted = roots.join(written.groupBy("print").agg(F.min("doc_id").alias("first_id")), "print")
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return written.join(rooted.join(firsts, "root").select("print", "component_id"), "print").select(
@@ -235,12 +235,13 @@ def find_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int
 
 def keep_one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The document with the smallest id of each group of near copies, with all its columns."""
-    written, roots = written_groups(docs, words, most_bits)
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    rows, number = numbered(docs)
+    written, roots = written_groups(rows, F.col(number), words, most_bits)
+    standing = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     # By fingerprint first, so that a group of any size is small before it meets its root.
-    firsts = written.groupBy("print").agg(F.min(row).alias("first")).join(roots, "print")
+    firsts = written.groupBy("print").agg(F.min(standing).alias("first")).join(roots, "print")
     kept = firsts.groupBy("root").agg(F.min("first").alias("first"))
-    return keep_rows(docs, kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest")))
+    return rows.join(kept.select(F.col("first.row").alias(number)), number, "left_semi").drop(number)
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyframe.sources.folders import file_system
+
 SOURCE = "source"
 
 
@@ -57,8 +59,7 @@ def exchange_folders(spark: SparkSession, table_path: str, new_path: str, old_pa
 
     If the new one cannot be moved, the old one comes back.
     """
-    table, new, old = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (table_path, new_path, old_path))
-    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    (files, table), (_, new), (_, old) = (file_system(spark, path) for path in (table_path, new_path, old_path))
     if not files.rename(table, old):
         raise OSError(f"{table_path} cannot be renamed")
     moved = False

@@ -1,32 +1,33 @@
-"""Main text of web pages, without the template that the pages of a host share.
+"""Main text of web pages, found in the template that the pages of a host share.
 
-A page is a tree of containers (elements that hold blocks of text).  Parts that are never
-the article, such as menus, forms or reader comments, are told by their names and by where
-the text and the main heading of the page are.
+A page is a tree of containers (elements that hold blocks of text).  The tokens of a page are
+its containers, told apart by their path, each with the running text below it.  Tokens of a
+host with equal occurrence vectors (as often in each page) form a class.  A class is valid if
+each of its tokens occurs once on a page and they all lie in one place: below one container,
+which comes with them always.  Valid classes nest into the template, from the whole page down.
 
-The tokens of a page are its containers, told apart by their path, and its texts, told
-apart by path and wording.  Tokens of a host with equal occurrence vectors (as often in
-each page) form a class.  A text belongs to the template if the container right around it is
-in its class, so that this container never comes without it, or if nearly all pages have it.
-Texts that only copies of one address share do not count.
+The containers of the template are slots.  The article's slot is the innermost one that has the
+main heading, if pages have one, and nearly all of the running text of the slot
+around it.  Text that is the same on all pages does not count there, so a long notice beside the
+article hides nothing.  What lies in the article's slot is never dropped for being shared:
+mirrored articles and standing paragraphs stay.
 
-What is left lies in slots.  The main slot is the innermost container around all running
-text that is left; its blocks are the text of the page.
+Names, such as "nav" or "comments", are hints for parts inside the slot that are not the article.
+A page that has neither its main heading nor most of its text in its host's slot is judged by these
+hints alone.
 
 Occurrence vectors are compared by a sum of hashes, one for each page and count.  Such sums
 add up over any split of the pages, so a host with a third of all pages is aggregated like
 any other and no task holds its pages.
 
 Defined results: a missing or empty page has an empty text; pages without a host form one
-group; a host with fewer than ``LEAST_PAGES`` pages has no template; a page that has nothing
-but template text keeps it; repeated rows get the same text; an empty table gives no rows;
-other columns are not read.
+group; repeated rows get the same text; a very long page is read once from start to end; an
+empty table gives no rows; other columns are not read.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -63,9 +64,10 @@ NEVER_ARTICLE_WORDS = frozenset(
 HEADINGS = frozenset("h1 h2".split())
 # Running text beside a part that is too little to be an article: as a share of the part, and in characters.
 LITTLE_SHARE, LITTLE = 0.05, 80
-LEAST_PAGES = 5
-# Shares of a host's pages: of a text that is template by itself, and of any token compared.
-NEARLY_ALL, LEAST_SHARE = 0.9, 0.25
+# Running text outside the article's slot, as a share of that in it.
+BESIDE_SHARE = 0.1
+# Tokens on a smaller share of a host's pages are not looked at.
+LEAST_SHARE = 0.25
 HASH_BITS = 44
 SALTS = 16
 
@@ -174,13 +176,6 @@ def barred(elements: list[Element], blocks: list[Block]) -> list[bool]:
     return out
 
 
-def article_blocks(html: str | None) -> tuple[list[Element], list[Block]]:
-    """The containers of a page, and its blocks outside parts that are not the article."""
-    elements, blocks = outline(html)
-    out = barred(elements, blocks)
-    return elements, [block for block in blocks if not out[block.element]]
-
-
 def innermost_around(elements: list[Element], inner: set[int]) -> int:
     """The innermost container that holds all the given ones."""
     inner = set(inner)
@@ -191,76 +186,155 @@ def innermost_around(elements: list[Element], inner: set[int]) -> int:
     return inner.pop() if inner else 0
 
 
+def contents(elements: list[Element], outer: int) -> list[bool]:
+    """Which containers are ``outer`` or lie in it."""
+    inside = [k == outer for k in range(len(elements))]
+    for k, element in enumerate(elements[1:], 1):
+        inside[k] |= inside[element.around]
+    return inside
+
+
 def number_of(token: str) -> int:
     return xxh64_intdigest(token) >> 1
 
 
-def text_number(element: Element, block: Block) -> int:
-    return number_of(f"{element.path}\n{block.text}")
+ROOT = number_of("")
 
 
-def extract(html: str | None, template: Collection[int] = ()) -> str:
-    """The blocks of the article, one a line, without the texts of the template."""
-    elements, blocks = article_blocks(html)
-    if template:
-        own = [block for block in blocks if text_number(elements[block.element], block) not in template]
-        blocks = own if any(block.is_running for block in own) else blocks
+def extract(html: str | None, slots: Collection[int] = ()) -> str:
+    """The blocks of the article, one a line; ``slots`` are those around the article on its host."""
+    elements, blocks = outline(html)
+    out = barred(elements, blocks)
+    blocks = [block for block in blocks if not out[block.element]]
+    if slots:
+        deepest = 0
+        for k, element in enumerate(elements[1:], 1):
+            if element.around == deepest and number_of(element.path) in slots:
+                deepest = k
+        inside = contents(elements, deepest)
+        own = [block for block in blocks if inside[block.element]]
+        if any(b.tag == "h1" for b in own) or 2 * sum(b.plain for b in own) > sum(b.plain for b in blocks):
+            blocks = own
     slot = innermost_around(elements, {block.element for block in blocks if block.is_running})
-    inside = [k == slot for k in range(len(elements))]
-    for k, element in enumerate(elements[1:], 1):
-        inside[k] |= inside[element.around]
-    return "\n".join(block.text for block in blocks if inside[block.element])
+    within = contents(elements, slot)
+    return "\n".join(block.text for block in blocks if within[block.element])
+
+
+class Token(NamedTuple):
+    """A container path, added up over pages.
+
+    ``vector`` sums a hash for each page and count; ``single`` counts the pages with one such
+    container.  ``chars`` is the running text below it and ``titled`` the pages whose main heading
+    is there; the same of the container around it follow.  ``least`` and ``most`` are bounds of the
+    digests of its text, equal if the text is always the same.
+    """
+
+    token: int
+    around: int
+    pages: int
+    vector: int
+    single: int
+    chars: int
+    titled: int
+    around_chars: int
+    around_titled: int
+    least: int
+    most: int
+
+    @property
+    def is_fixed(self) -> bool:
+        return self.least == self.most
+
+
+TOKEN_SCHEMA = ", ".join(f"{name} long" for name in Token._fields)
 
 
-def page_tokens(html: str | None) -> Counter[tuple[int, int]]:
-    """How often a page has each token: its number, and for a text that of the container right around it, else 0."""
-    elements, blocks = article_blocks(html)
-    paths = [number_of(element.path) for element in elements]
-    found = Counter((path, 0) for path in paths)
-    found.update((text_number(elements[block.element], block), paths[block.element]) for block in blocks)
+def page_tokens(html: str | None, address: str) -> list[Token]:
+    """The tokens of one page."""
+    elements, blocks = outline(html)
+    chars, titled, digest = [0] * len(elements), [0] * len(elements), [0] * len(elements)
+    for block in blocks:
+        if block.is_running:
+            chars[block.element] += block.plain
+            digest[block.element] += number_of(block.text)
+        titled[block.element] |= block.tag == "h1"
+    for k in range(len(elements) - 1, 0, -1):
+        around = elements[k].around
+        chars[around] += chars[k]
+        titled[around] |= titled[k]
+        digest[around] += digest[k]
+    same: dict[str, list[int]] = {}
+    for k, element in enumerate(elements):
+        same.setdefault(element.path, []).append(k)
+    found = []
+    for path, places in same.items():
+        around = elements[places[0]].around
+        part = xxh64_intdigest(f"{address} {len(places)}") >> (64 - HASH_BITS)
+        text = sum(digest[k] for k in places) % (1 << 62)
+        found.append(
+            Token(
+                number_of(path), number_of(elements[around].path), 1, part, int(len(places) == 1), sum(chars[k] for k in places),
+                int(any(titled[k] for k in places)), chars[around], int(titled[around]), text, text,
+            )
+        )
     return found
 
 
+def added(one: Token, other: Token) -> Token:
+    sums = [a + b for a, b in zip(one[2:9], other[2:9], strict=True)]
+    return Token(*one[:2], *sums, min(one.least, other.least), max(one.most, other.most))
+
+
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the tokens of each host in a batch: pages, occurrence vector, and the least hash in it."""
+    """Add up the tokens of each host in a batch."""
     for batch in batches:
-        sums: dict[tuple[str, int, int], list[int]] = {}
+        sums: dict[tuple[str, int, int], Token] = {}
         for host, address, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            for token, count in page_tokens(html).items():
-                part = xxh64_intdigest(f"{address} {count}") >> (64 - HASH_BITS)
-                total = sums.setdefault((host, *token), [0, 0, part])
-                total[0] += 1
-                total[1] += part
-                total[2] = min(total[2], part)
+            for token in page_tokens(html, str(address)):
+                key = (host, token.token, token.around)
+                sums[key] = added(sums[key], token) if key in sums else token
         if sums:
-            rows = [(*key, *total) for key, total in sums.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column) for column in zip(*rows, strict=True)],
-                ["host", "token", "around", "pages", "vector", "least"],
-            )
-
-
-def template_texts(tokens: list[dict], all_pages: int) -> list[int]:
-    """The numbers of the texts that belong to the template of a host."""
-    containers = {token["token"]: token["vector"] for token in tokens if not token["around"]}
-    return [
-        token["token"]
-        for token in tokens
-        if token["around"]
-        # Equal hashes throughout: all at one address.
-        and int(token["vector"]) != token["pages"] * token["least"]
-        and (token["pages"] >= NEARLY_ALL * all_pages or token["vector"] == containers.get(token["around"]))
-    ]
+            rows = [(host, *total) for (host, *_), total in sums.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["host", *Token._fields])
+
+
+def article_slots(tokens: list[Token]) -> list[int]:
+    """The slots of a host's template that are around its articles, from the outermost in."""
+    classes: dict[int, list[Token]] = {}
+    for token in tokens:
+        classes.setdefault(token.vector, []).append(token)
+    below: dict[int, list[Token]] = {}
+    for same in classes.values():
+        members = {token.token for token in same}
+        places = {token.around for token in same if token.around not in members or token.token == ROOT}
+        if len(places) == 1 and all(token.single == token.pages for token in same):
+            for token in same:
+                if token.token != ROOT:
+                    below.setdefault(token.around, []).append(token)
+    found, open_ = [], [token for token in tokens if token.token == ROOT]
+    while open_:
+        slot = open_.pop(0)
+        inner = below.get(slot.token, [])
+        # Text a page, the same on all pages, that does not count.
+        fixed = 0.0 if slot.is_fixed else sum(t.chars / t.pages for t in inner if t.is_fixed and t.vector == slot.vector)
+        for token in inner:
+            beside = token.around_chars - token.chars - fixed * token.pages
+            if (slot.is_fixed or not token.is_fixed) and token.titled == token.around_titled and beside <= BESIDE_SHARE * token.chars:
+                if token.chars:
+                    found.append(token.token)
+                    open_.append(token)
+    return found
 
 
 def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The template of each host that has one."""
+    """The article's slots of each host that has any."""
     for batch in batches:
         rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
-        found = [(host, texts) for host, pages, tokens in rows if (texts := template_texts(tokens, pages))]
+        tokens = ((host, [Token(**{**t, "vector": int(t["vector"])}) for t in found]) for host, _, found in rows)
+        slots = [(host, found) for host, some in tokens if (found := article_slots(some))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([host for host, _ in found], pa.string()), pa.array([x for _, x in found], pa.list_(pa.int64()))],
-            ["host", "template"],
+            [pa.array([host for host, _ in slots], pa.string()), pa.array([x for _, x in slots], pa.list_(pa.int64()))],
+            ["host", "slots"],
         )
 
 
@@ -268,8 +342,8 @@ def host_of(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and the numbers of the texts in its ``template``, from all pages.
+def host_slots(pages: DataFrame) -> DataFrame:
+    """``host`` and the template ``slots`` around its articles, from all pages.
 
     Only tokens that a quarter of a host's pages have are gathered, which are no more than
     four times as many as a page has.
@@ -277,33 +351,34 @@ def host_templates(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     folder = work_dir(spark, "page-templates")
     address = F.xxhash64(F.coalesce("url", F.col("page_id").cast("string")))
+    sums = [F.sum(c).alias(c) for c in Token._fields[4:9]]
     (
         pages.select(host_of("url").alias("host"), address.alias("address"), "html")
-        .mapInArrow(count_tokens, "host string, token long, around long, pages long, vector long, least long")
+        .mapInArrow(count_tokens, f"host string, {TOKEN_SCHEMA}")
         .groupBy("host", "token", "around")
         .agg(
             F.sum("pages").alias("pages"),
             F.sum(F.col("vector").cast("decimal(38,0)")).cast("string").alias("vector"),
+            *sums,
             F.min("least").alias("least"),
+            F.max("most").alias("most"),
         )
-        .where(F.col("pages") >= LEAST_PAGES)
         .write.parquet(f"{folder}/tokens")
     )
-    counts = spark.read.schema("host string, token long, around long, pages long, vector string, least long").parquet(
-        f"{folder}/tokens"
-    )
-    # Every page has the outermost container, whose path is empty.
-    sizes = counts.where((F.col("token") == number_of("")) & (F.col("around") == 0))
+    schema = f"host string, {TOKEN_SCHEMA}".replace("vector long", "vector string")
+    counts = spark.read.schema(schema).parquet(f"{folder}/tokens")
+    # Every page has the outermost container.
+    sizes = counts.where(F.col("token") == ROOT).select("host", F.col("pages").alias("all_pages"))
     (
-        counts.join(sizes.select("host", F.col("pages").alias("all_pages")), "host")
+        counts.join(sizes, "host")
         .where(F.col("pages") >= F.col("all_pages") * LEAST_SHARE)
         .groupBy("host", "all_pages")
-        .agg(F.collect_list(F.struct("token", "around", "pages", "vector", "least")).alias("tokens"))
-        .mapInArrow(deduce, "host string, template array<long>")
-        .write.parquet(f"{folder}/texts")
+        .agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
+        .mapInArrow(deduce, "host string, slots array<long>")
+        .write.parquet(f"{folder}/slots")
     )
     # Written, so that the planner sees how small it is before it moves pages for a join.
-    return spark.read.schema("host string, template array<long>").parquet(f"{folder}/texts")
+    return spark.read.schema("host string, slots array<long>").parquet(f"{folder}/slots")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -312,21 +387,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                extract(html.as_py(), frozenset(template.as_py() or ()))
-                for html, template in zip(batch.column("html"), batch.column("template"), strict=True)
+                extract(html.as_py(), frozenset(slots.as_py() or ()))
+                for html, slots in zip(batch.column("html"), batch.column("slots"), strict=True)
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    # The pages of a large host meet copies of its template in several places.
-    templates = host_templates(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # The pages of a large host meet copies of its slots in several places.
+    slots = host_slots(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int").alias("salt")
     return (
         pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of("url").alias("host"), salt)
-        .join(templates, ["host", "salt"], "left")
-        .select("page_id", "url", "html", "template")
+        .join(slots, ["host", "salt"], "left")
+        .select("page_id", "url", "html", "slots")
         .mapInArrow(run, "page_id long, url string, text string, n_chars long")
     )
 

@@ -4,7 +4,7 @@ import random
 
 from llm.rows import SCHEMA
 from surveyframe.llm.languages import identify_languages, keep_known
-from surveyframe.llm.page_text import extract_text
+from surveyframe.llm.page_text import Token, article_slots, extract_text, host_slots, page_tokens
 from surveyframe.llm.quality import keep_good, score_quality
 
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>"</script></head><body><nav><a href=x>Home</a></nav>
@@ -54,16 +54,65 @@ def test_title_and_lead_beside_the_body_stay(spark):
     assert texts_of(spark, pages) == [["Flood", "Lead", STORY.strip()]] * 3
 
 
-def test_texts_of_the_template_go(spark):
-    """A notice on every page, and an advert that its element never comes without, have no telling names."""
-    advert = "<section class=box><p>Buy our umbrellas today</p></section>"
-    rows = [
-        (k, f"https://c.example/{k}", f"<article><h1>Day {k}</h1><p>We count visits.</p>{advert * (k % 2)}<p>{k} {STORY}</p><p>{'Rain.' * (k % 3 > 0)}")
-        for k in range(12)
-    ]
+def shared_layout(k, story):
+    """A page whose notice, advert and footer have no telling names."""
+    return (
+        f"<body><div class=top><p>We count visits. {STORY * 2}</p></div><div class=story><h1>Day {k}</h1><p>{story}</p>"
+        f"<p>Standing words.</p></div><div class=low><p>All about day {k}</p></div></body>"
+    )
+
+
+def test_text_outside_the_slot_of_the_article_goes(spark):
+    rows = [(k, f"https://c.example/{k}", shared_layout(k, f"{k} {STORY * 3}")) for k in range(12)]
+    rows += [(50, "https://c.example/other", f"<main><h1>Odd one</h1><p>{STORY}</p></main>")]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {k: f"Day {k}\n{k} {STORY * 3}".strip() + "\nStanding words." for k in range(12)}
+    assert {r.page_id: r.text for r in found} == expected | {50: f"Odd one\n{STORY}".strip()}
+
+
+def test_an_article_at_several_addresses_stays_whole(spark):
+    parts = f"<section><p>{STORY}</p></section><section><p>{STORY * 2}</p></section>"
+    rows = [(k, f"https://d.example/{k}", f"<article><h1>Flood</h1>{parts}<p>Print {k}</p></article>") for k in range(6)]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    expected = {k: "\n".join([f"Day {k}", f"{k} {STORY}".strip()] + ["Rain."] * (k % 3 > 0)) for k in range(12)}
-    assert {r.page_id: r.text for r in found} == expected
+    assert {r.page_id: r.text for r in found} == {k: f"Flood\n{STORY.strip()}\n{(STORY * 2).strip()}\nPrint {k}" for k in range(6)}
+
+
+def test_slots_equal_those_found_with_all_pages_of_a_host_at_once(spark):
+    """The plain version compares whole occurrence vectors and texts instead of sums of hashes."""
+    chance = random.Random(6)
+    pages = {}
+    for host in range(8):
+        kinds = [chance.sample(["<nav><a>x</a></nav>", "<div class=note><p>Same words</p></div>", "<section><p>{k} more</p></section>"], 2) for _ in range(2)]
+        pages[f"{host}.example"] = [
+            "".join(chance.choice(kinds)).replace("{k}", str(k)) + f"<div class=text><h1>{k}</h1><div><p>{k} {STORY * chance.randint(1, 3)}</p></div></div>"
+            for k in range(chance.randint(1, 9))
+        ]
+    rows = [(k, f"https://{host}/{k}", html) for host, some in pages.items() for k, html in enumerate(some)]
+    found = host_slots(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expected = {}
+    for host, some in pages.items():
+        seen = {}
+        for k, html in enumerate(some):
+            for token in page_tokens(html, str(k)):
+                seen.setdefault((token.token, token.around), {})[k] = token
+        vectors = {}
+        tokens = []
+        for of_pages in seen.values():
+            if len(of_pages) >= len(some) / 4:
+                vector = tuple(of_pages[k].single if k in of_pages else 0 for k in range(len(some)))
+                total = [sum(column) for column in zip(*[token[2:9] for token in of_pages.values()])]
+                total[1] = vectors.setdefault(vector, len(vectors))
+                texts = {token.least for token in of_pages.values()}
+                tokens.append(Token(*next(iter(of_pages.values()))[:2], *total, min(texts), max(texts)))
+        expected[host] = sorted(article_slots(tokens))
+    assert {r.host: sorted(r.slots) for r in found.collect()} == {host: slots for host, slots in expected.items() if slots}
+
+
+def test_empty_table_and_a_very_long_page(spark):
+    schema = "page_id long, url string, html string"
+    assert extract_text(spark.createDataFrame([], schema)).count() == 0
+    long = f"<article><h1>Long</h1>{'<p>word</p>' * 50_000}</article>"
+    assert extract_text(spark.createDataFrame([(1, "https://e.example", long)], schema)).first().n_chars == 4 + 5 * 50_000
 
 
 def test_languages_and_their_spans(spark):

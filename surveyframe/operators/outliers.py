@@ -57,7 +57,7 @@ def _with_bounds(
         spark = df.sparkSession
         path = work_dir(spark, "bounds")
         renamed.write.parquet(path)
-        renamed = spark.read.parquet(path)
+        renamed = spark.read.schema(renamed.schema).parquet(path)
     condition = None
     for c in keys:
         term = F.col(c).eqNullSafe(F.col(f"__b_{c}"))
@@ -131,7 +131,7 @@ def iterative_trim(df: DataFrame, value: str, by: Columns, k: float = 3.0) -> Da
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{root}/{name}")
 
     values = written(
         df.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt")), "values"

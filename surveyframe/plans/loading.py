@@ -34,7 +34,7 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def survey_tsv_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def merge_tree(digests: DataFrame, tasks: int, keep: str = "largest") -> DataFra
     return runs
 
 
-def judge(digests: DataFrame, keep: str) -> DataFrame:
+def with_keeper(digests: DataFrame, keep: str) -> DataFrame:
     """The written ``digests(doc_id, row, digest)`` with the entry of each one's text."""
     tasks = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return digests.join(merge_tree(digests, tasks, keep), "digest")
@@ -129,7 +129,7 @@ def find_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
         digest().alias("digest"),
     ).write.parquet(folder)
     digests = docs.sparkSession.read.schema("doc_id long, row long, digest binary").parquet(folder)
-    return judge(digests, keep).select(
+    return with_keeper(digests, keep).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -157,7 +157,7 @@ def keep_one_of_equals(docs: DataFrame, keep: str = "largest") -> DataFrame:
     folder = work_dir(docs.sparkSession, "digests")
     rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(number).alias("row"), digest().alias("digest")).write.parquet(folder)
     digests = docs.sparkSession.read.schema("doc_id long, row long, digest binary").parquet(folder)
-    copies = judge(digests, keep).where("row <> keep_row").select(F.col("row").alias(number))
+    copies = with_keeper(digests, keep).where("row <> keep_row").select(F.col("row").alias(number))
     return rows.join(copies, number, "left_anti").drop(number)
 
 

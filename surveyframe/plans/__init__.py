@@ -9,6 +9,8 @@ Each public analysis is a function of ``(spark, base_dir)`` (or of a
 * ``middle``   -- three groups, no lookups (pivots, predicate tables, trimming).
 * ``early``    -- eight groups, no lookups (means, shares, top-k rankings).
 * ``extended`` -- sketches, weighted estimates, cubes, long profiles, iterative trimming.
+* ``estimates`` -- precision, inequality, nonresponse, adjusted gaps, small areas, labour force.
+* ``release``  -- person records coarsened until they can be handed out.
 * ``quality``  -- duplicate records, unmatched codes, duplicate lookup keys.
 * ``loading``  -- delivered lines and code lists, quarantine, late deliveries.
 """

@@ -4,6 +4,8 @@
 * ``income_inequality_by_year``    -- Gini and Theil measures within and between groups.
 * ``income_nonresponse_adjustment`` -- respondents reweighted to stand for everyone surveyed.
 * ``adjusted_income_gap``          -- income gaps between persons alike in other respects.
+* ``canton_group_income_estimates`` -- mean incomes in places with few or no persons surveyed.
+* ``labour_market_indicators``     -- the labour force and its shares in work, with all totals.
 
 Rows are summed up per household, per distinct income or per combination of codes
 first; everything after works on those sums.
@@ -18,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe import schema as S
+from surveyframe.functions.numbers import percent
 from surveyframe.operators.regression import least_squares, pair_sums
+from surveyframe.operators.small_areas import small_area_means
 from surveyframe.operators.stats import cumulative_counts, null_safe_join, value_counts
 from surveyframe.operators.weights import calibrate, factor_column
 from surveyframe.plans.inputs import RAW8_SQL, SurveyInputs, analysis
@@ -241,3 +245,57 @@ def adjusted_income_gap(inp: SurveyInputs) -> DataFrame:
         for (key, r), coefficient in zip(groups.items(), fitted)
     ]
     return inp.spark.createDataFrame(sorted(found), schema)
+
+
+@analysis
+def canton_group_income_estimates(inp: SurveyInputs) -> DataFrame:
+    """Mean income of each of the four groups in every listed canton, leaning on its other cantons.
+
+    ``direct_mean`` is the mean of the persons surveyed there, NULL if there are none.
+    ``estimate`` lies between it and the group's common mean, closer to the latter the
+    fewer persons there are; it is NULL if a group's incomes within cantons do not vary.
+    """
+    groups = list(S.FOUR_GROUPS.values())
+    cantons = inp.cantons.select(F.col(S.CANTON_LOOKUP_CODE).alias(S.CANTON_CODE)).distinct()
+    rows = inp.persons.where(F.col(S.GROUP).isin(groups) & reported())
+    means = small_area_means(rows, S.INCOME, S.GROUP, S.CANTON_CODE, cantons, groups)
+    return means.select(
+        S.GROUP, S.CANTON_CODE, F.col("n").alias("n_income"), F.col("mean").alias("direct_mean"), "estimate"
+    ).orderBy(S.GROUP, S.CANTON_CODE)
+
+
+# Leading digit of the employment status for each published share of the labour force.
+WORK_STATUS = {"pct_adequate": ["1"], "pct_underemployed": ["2", "3"], "pct_unemployed": ["7", "8"]}
+
+
+@analysis
+def labour_market_indicators(inp: SurveyInputs) -> DataFrame:
+    """Labour force and its shares by work status, per year, province and group, with all totals.
+
+    A NULL province or group means all of them together.  Persons are summed up per year,
+    province and group first; the totals are taken from these few sums.
+    """
+    weight, status = F.col(S.WEIGHT), F.substring(S.ACTIVITY, 1, 1)
+    rows = inp.raw8.where(F.col(S.YEAR).isNotNull() & F.col(S.ACTIVITY).isNotNull() & (weight > 0))
+    keys = [S.YEAR, S.PROVINCE_NAME, S.GROUP]
+    cells = rows.join(inp.provinces.select(S.PROVINCE_CODE, S.PROVINCE_NAME), S.PROVINCE_CODE).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(weight).alias("labour_force"),
+        *[F.sum(F.when(status.isin(codes), weight).otherwise(0.0)).alias(name) for name, codes in WORK_STATUS.items()],
+    )
+    year, province, group = (F.col(k) for k in keys)
+    force = F.sum("labour_force")
+    totals = cells.groupingSets([[year, province, group], [year, province], [year, group], [year]], *keys).agg(
+        F.sum("n_rows").alias("n_rows"), force.alias("labour_force"), *[percent(F.sum(n), force).alias(n) for n in WORK_STATUS]
+    )
+    return totals.orderBy(*keys)
+
+
+LABOUR_MARKET_INDICATORS_SQL = f"""WITH {RAW8_SQL},
+r AS (SELECT raw8.*, nomProvincia, left(condicion_actividad, 1) AS status FROM raw8 JOIN provinces USING (provincia)
+      WHERE anio IS NOT NULL AND condicion_actividad IS NOT NULL AND factor_expansion > 0)
+SELECT anio, nomProvincia, etnia, count(*) AS n_rows, sum(factor_expansion) AS labour_force,
+       100 * coalesce(sum(factor_expansion) FILTER (WHERE status = '1'), 0) / sum(factor_expansion) AS pct_adequate,
+       100 * coalesce(sum(factor_expansion) FILTER (WHERE status IN ('2', '3')), 0) / sum(factor_expansion) AS pct_underemployed,
+       100 * coalesce(sum(factor_expansion) FILTER (WHERE status IN ('7', '8')), 0) / sum(factor_expansion) AS pct_unemployed
+FROM r GROUP BY anio, CUBE (nomProvincia, etnia)"""

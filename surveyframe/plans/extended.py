@@ -10,6 +10,7 @@
 * ``weighted_low_income_share_by_group`` -- low-income share of the sample and of the population.
 * ``income_gap_by_education``            -- each group's mean income against its education level's.
 * ``household_income_by_group``          -- household income per member, by group.
+* ``high_earner_combinations``           -- combinations of traits common among high-income outliers.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 
 from surveyframe import schema as S
 from surveyframe.functions.numbers import percent
-from surveyframe.operators.outliers import iterative_trim
+from surveyframe.operators.combinations import common_combinations
+from surveyframe.operators.outliers import iterative_trim, sigma_bounds
 from surveyframe.operators.stats import approx_quartiles
 from surveyframe.plans.final import outliers_sql, income_outlier_rows
 from surveyframe.plans.inputs import GEO4_SQL, GEO_SQL, RAW8_SQL, SurveyInputs, analysis
+from surveyframe.plans.loading import write_table
+from surveyframe.session import work_dir
 
 # Relative standard error of the distinct-id sketch: 1% keeps every
 # province's estimate well inside 5% of the exact count.
@@ -31,6 +35,11 @@ DISTINCT_IDS_RSD = 0.01
 # The dimensions profiled for high-income outliers, in report order.
 OUTLIER_PROFILE_DIMENSIONS = [S.OCCUPATION, S.EDUCATION, S.PROVINCE_NAME, S.SECTOR, S.INDUSTRY]
 
+# The traits whose combinations are compared between high earners and everyone, and the
+# part of a group's high earners that must share a combination for it to be listed.
+TRAITS = [S.GENDER, S.AREA, S.EDUCATION, S.OCCUPATION, S.SECTOR, S.INDUSTRY, S.PROVINCE_NAME]
+LEAST_PERCENT = 5
+
 
 @analysis
 def income_quartiles_approx(inp: SurveyInputs) -> DataFrame:
@@ -257,3 +266,34 @@ homes AS (SELECT household, sum(income) / count(*) AS per_member FROM people GRO
 named AS (SELECT DISTINCT id, etnia FROM raw8)
 SELECT etnia, count(*) AS n_persons, count(DISTINCT household) AS n_households, avg(per_member) AS income_per_member
 FROM named JOIN people USING (id) JOIN homes USING (household) GROUP BY etnia"""
+
+
+@analysis
+def high_earner_combinations(inp: SurveyInputs) -> DataFrame:
+    """Combinations of two or more traits that many of a group's unusually high earners share.
+
+    High earners lie above their group's mean + 3 deviations of reported incomes.  ``lift``
+    is how much more common the combination is among them than among all earners of the
+    group.  Traits outside a combination are NULL.
+    """
+    income = F.col(S.INCOME)
+    earners = inp.geo4.where(income.isNotNull() & (income != S.NOT_REPORTED_INCOME)).select(S.GROUP, *TRAITS, S.INCOME)
+    # One row for each of the four groups.
+    upper = F.broadcast(sigma_bounds(earners, S.INCOME, S.GROUP).select(S.GROUP, "upper"))
+    cells = earners.join(upper, S.GROUP).groupBy(S.GROUP, *TRAITS).agg(
+        F.count_if(income > F.col("upper")).alias("n_outliers"), F.count(F.lit(1)).alias("n_rows")
+    )
+    cells = write_table(inp.spark, cells, work_dir(inp.spark, "trait_cells"))
+    return common_combinations(cells, S.GROUP, TRAITS, "n_outliers", "n_rows", LEAST_PERCENT)
+
+
+_UNUSED = " + ".join(f"GROUPING({t})" for t in TRAITS)
+HIGH_EARNER_COMBINATIONS_SQL = f"""WITH {GEO4_SQL},
+base AS (SELECT *, ingreso_laboral > avg(ingreso_laboral) OVER g + 3 * stddev_samp(ingreso_laboral) OVER g AS high
+         FROM geo4 WHERE ingreso_laboral <> 999999 WINDOW g AS (PARTITION BY etnia)),
+totals AS (SELECT etnia, count(*) FILTER (WHERE high) AS outliers, count(*) AS everyone FROM base GROUP BY etnia),
+sets AS (SELECT etnia, {", ".join(TRAITS)}, count(*) FILTER (WHERE high) AS n_outliers, count(*) AS n_rows
+         FROM base GROUP BY etnia, CUBE ({", ".join(TRAITS)})
+         HAVING {_UNUSED} <= {len(TRAITS) - 2} AND {_UNUSED} = {" + ".join(f"CAST({t} IS NULL AS INT)" for t in TRAITS)})
+SELECT sets.*, (n_outliers / outliers) / (n_rows / everyone) AS lift
+FROM sets JOIN totals USING (etnia) WHERE n_outliers > 0 AND 100 * n_outliers >= {LEAST_PERCENT} * outliers"""

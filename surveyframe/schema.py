@@ -83,6 +83,7 @@ EDUCATION = "nivel_de_instruccion"
 OCCUPATION = "grupo_ocupacion"
 SECTOR = "sectorizacion"
 INDUSTRY = "rama_actividad"
+ACTIVITY = "condicion_actividad"
 GENDER = "genero"
 AREA = "area"
 

@@ -11,7 +11,7 @@ import importlib
 import pytest
 from compare import assert_same, duck_connection
 
-MODULES = ["final", "reports", "middle", "early", "extended", "quality", "loading", "maintenance", "catalogue", "cleaning", "revisions", "estimates"]
+MODULES = ["final", "reports", "middle", "early", "extended", "quality", "loading", "maintenance", "catalogue", "cleaning", "revisions", "estimates", "release"]
 
 
 def _checked_analyses():

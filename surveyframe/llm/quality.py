@@ -1,13 +1,14 @@
 """Text quality, scored by a factorisation machine.
 
-The features of a text are its words, hashed into buckets and weighted by one over their
-number, statistics of its structure (capitals, digits, marks, repeated lines and words),
+The features of a text are its words, hashed into buckets and weighted by their share of
+all words, statistics of its structure (capitals, digits, marks, repeated lines and words),
 and its length.  Each feature has a weight and a short vector; the score adds the inner
 products of the vectors of all pairs of features.  By the identity ``2 * sum of pairs =
 (sum)^2 - sum of squares`` that takes one pass over the words.
 
 It learns from a sample of at most ``SAMPLE`` labelled documents, chosen by a hash of
-their id.  Labels, language, source and ids are never features.
+their id.  However long a text is, it sends the driver at most one number and one weight
+for each of the ``BUCKETS``.  Labels, language, source and ids are never features.
 
 Defined results: a missing text counts as empty and is scored like any other; repeated
 rows get the same score; without labelled documents every score is 0.5; an empty table
@@ -54,8 +55,16 @@ class Buckets(dict):
         return bucket
 
 
-def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all words of a text in UTF-8, and its statistics, each from 0 to about 1."""
+class Features(NamedTuple):
+    """The buckets that a text's words fall into, each once, with their shares of all words; its statistics."""
+
+    buckets: np.ndarray
+    shares: np.ndarray
+    statistics: np.ndarray
+
+
+def features(text: bytes | None) -> Features:
+    """The features of a whole text in UTF-8; statistics go from 0 to about 1."""
     text = text or b""
     words, lines = text.split(), text.split(b"\n")
     size, count = max(1, len(text)), max(1, len(words))
@@ -68,7 +77,9 @@ def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         np.log1p(len(text)) / 20,
         1.0 / len(lines),
     ]
-    return np.fromiter(map(held("quality", Buckets).__getitem__, words), np.uint16, len(words)), np.array(shares + more)
+    found = np.fromiter(map(held("quality", Buckets).__getitem__, words), np.uint16, len(words))
+    buckets, times = np.unique(found, return_counts=True)
+    return Features(buckets, (times / count).astype(np.float32), np.array(shares + more))
 
 
 class Machine(NamedTuple):
@@ -80,17 +91,17 @@ class Machine(NamedTuple):
     bias: float
     table: np.ndarray
 
-    def score(self, buckets: np.ndarray, statistics: np.ndarray) -> float:
+    def score(self, text: Features) -> float:
         """The probability of good quality."""
-        share = 1 / max(1, len(buckets))
-        rows, more = self.table[buckets], self.table[BUCKETS:]
-        total = rows.sum(0) * share + statistics @ more
-        squares = (rows[:, :-1] ** 2).sum() * share**2 + statistics**2 @ (more[:, :-1] ** 2).sum(1)
+        rows = np.concatenate([self.table[text.buckets], self.table[BUCKETS:]])
+        values = np.concatenate([text.shares, text.statistics])
+        total = values @ rows
+        squares = values**2 @ (rows[:, :-1] ** 2).sum(1)
         raw = self.bias + total[-1] + ((total[:-1] ** 2).sum() - squares) / 2
         return float(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
 
-def train(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Machine:
+def train(examples: list[Features], labels: np.ndarray) -> Machine:
     """Fit by gradient steps over small batches, each weight with its own step size.
 
     A small sample is gone through more often.
@@ -105,13 +116,12 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) ->
     batches = max(1, len(labels) // 128)
     for _ in range(max(LEAST_EPOCHS, LEAST_BATCHES // batches)):
         for batch in np.array_split(random.permutation(len(labels)), batches):
-            lengths = np.array([len(examples[k][0]) + STATISTICS for k in batch])
+            texts = [examples[k] for k in batch]
+            lengths = np.array([len(t.buckets) + STATISTICS for t in texts])
             ids = np.concatenate(
-                [part for k in batch for part in (examples[k][0], np.arange(BUCKETS, BUCKETS + STATISTICS))]
+                [part for t in texts for part in (t.buckets, np.arange(BUCKETS, BUCKETS + STATISTICS))]
             ).astype(np.int64)
-            values = np.concatenate(
-                [p for k in batch for p in (np.full(len(examples[k][0]), 1 / max(1, len(examples[k][0]))), examples[k][1])]
-            )
+            values = np.concatenate([part for t in texts for part in (t.shares, t.statistics)])
             rows = table[ids] * values[:, None]
             begins = np.cumsum(lengths) - lengths
             total = np.add.reduceat(rows, begins)
@@ -144,34 +154,30 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machine:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             found = [features(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("quality"),
-                    pa.array([buckets.tobytes() for buckets, _ in found], pa.binary()),
-                    pa.array([statistics.tobytes() for _, statistics in found], pa.binary()),
-                ],
-                ["quality", "buckets", "statistics"],
+                [batch.column("quality"), *[pa.array([part.tobytes() for part in parts], pa.binary()) for parts in zip(*found)]],
+                ["quality", *Features._fields],
             )
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = (
         texts.select(F.col("quality").cast("int").alias("quality"), "text")
-        .mapInArrow(run, "quality int, buckets binary, statistics binary")
+        .mapInArrow(run, "quality int, buckets binary, shares binary, statistics binary")
         .toArrow()
-        .sort_by([("buckets", "ascending"), ("quality", "ascending")])
+        .sort_by([(name, "ascending") for name in (*Features._fields, "quality")])
     )
     examples = [
-        (np.frombuffer(buckets, np.uint16), np.frombuffer(statistics))
-        for buckets, statistics in zip(rows["buckets"].to_pylist(), rows["statistics"].to_pylist(), strict=True)
+        Features(*map(np.frombuffer, parts, (np.uint16, np.float32, np.float64)))
+        for parts in zip(*[rows[name].to_pylist() for name in Features._fields], strict=True)
     ]
     return train(examples, rows["quality"].to_numpy())
 
 
 def scorer(machine: Machine) -> Callable[[pa.RecordBatch], np.ndarray]:
     def scores(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([machine.score(*features(as_bytes(text))) for text in batch.column("text")], np.float64)
+        return np.array([machine.score(features(as_bytes(text))) for text in batch.column("text")], np.float64)
 
     return scores
 

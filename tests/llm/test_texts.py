@@ -1,11 +1,14 @@
 """Page text, languages and quality on made-up texts."""
 
 import random
+from itertools import combinations
 
+import numpy as np
+import pytest
 from llm.rows import SCHEMA
 from surveyframe.llm.languages import identify_languages, keep_known
 from surveyframe.llm.page_text import Token, article_slots, extract_text, host_slots, page_tokens
-from surveyframe.llm.quality import keep_good, score_quality
+from surveyframe.llm.quality import BUCKETS, FACTORS, STATISTICS, Machine, features, keep_good, score_quality
 
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>"</script></head><body><nav><a href=x>Home</a></nav>
 <div id="cookie-notice">We use cookies</div><div class="wrap"><div class="story"><h1>Head &amp; tail {k}</h1>
@@ -148,3 +151,21 @@ def test_quality_on_held_out_documents(spark):
     assert len(found) > 40 and all(r.predicted == int(r.doc_id % 4 > 0) for r in found)
     assert 300 <= keep_good(docs, known).count() <= 302
     assert {r.score for r in score_quality(docs, known.where("quality = 7")).collect()} == {0.5}
+    repeated = docs.where("doc_id < 2").union(docs.where("doc_id < 2"))
+    assert len({(r.doc_id, r.score) for r in score_quality(repeated, known).collect()}) == 2
+    assert score_quality(docs.where("doc_id < 0"), known).count() == 0
+
+
+def test_quality_score_equals_the_sum_over_all_pairs_of_features():
+    table = np.random.default_rng(5).normal(0, 0.5, (BUCKETS + STATISTICS, FACTORS + 1))
+    for text in (None, b"", b"one", b"one two two THREE, two\nfour four"):
+        found = features(text)
+        values = [*zip(found.buckets, found.shares), *zip(range(BUCKETS, BUCKETS + STATISTICS), found.statistics)]
+        raw = 0.3 + sum(x * table[k, -1] for k, x in values)
+        raw += sum(x * y * (table[k, :-1] @ table[m, :-1]) for (k, x), (m, y) in combinations(values, 2))
+        assert Machine(0.3, table).score(found) == pytest.approx(1 / (1 + np.exp(-raw)))
+
+
+def test_a_very_long_text_has_no_more_features_than_buckets():
+    found = features(" ".join(f"word{k}" for k in range(300_000)).encode())
+    assert len(found.buckets) == len(found.shares) <= BUCKETS and found.shares.sum() == pytest.approx(1, rel=1e-4)

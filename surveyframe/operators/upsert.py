@@ -5,10 +5,11 @@ The merge is three distributed steps:
 1. latest version per key: one grouped ``max`` over a struct that starts
    with the ordering columns, so each key keeps the greatest
    (received_at, file_name, line_no) row with a map-side combine;
-2. the current rows whose key was not delivered: a left anti join on the
-   key (rows with a NULL key cannot match and skip the join entirely, so a
+2. the current rows whose key was not delivered, exact repeated ones kept once:
+   dealt out by key once, which serves the left anti join and the comparison
+   (rows with a NULL key cannot match and skip the join entirely, so a
    mass of NULL keys never lands in one shuffle partition);
-3. the union of both, exact repeated current rows kept once.
+3. the union of both.
 
 Rewriting the table in place writes the merged rows completely to a new folder
 beside it and then exchanges the two by renaming.  A complete table exists at
@@ -36,6 +37,13 @@ def latest_versions(deliveries: DataFrame, key: str, order: Sequence[str], colum
     return best.select(*[F.col(f"__best.{c}").alias(c) for c in columns])
 
 
+def undelivered_rows(rows: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
+    """The distinct ``rows`` with a non-NULL ``key`` that no delivery has, those of a key together."""
+    delivered = deliveries.where(F.col(key).isNotNull()).select(key).distinct()
+    keyed = rows.where(F.col(key).isNotNull()).repartition(key)
+    return keyed.join(delivered, key, "left_anti").select(*rows.columns).dropDuplicates()
+
+
 def merge_latest(
     current: DataFrame, deliveries: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -47,11 +55,8 @@ def merge_latest(
     latest = latest_versions(deliveries, key, order, columns).withColumn(SOURCE, F.lit("delivery"))
     source = F.col(SOURCE) if SOURCE in current.columns else F.lit("persons")
     rows = current.select(*columns, source.alias(SOURCE))
-    delivered_keys = latest.select(key)
-    untouched = rows.where(F.col(key).isNull()).unionByName(
-        rows.where(F.col(key).isNotNull()).join(delivered_keys, key, "left_anti")
-    )
-    return untouched.dropDuplicates().unionByName(latest)
+    without_key = rows.where(F.col(key).isNull()).dropDuplicates()
+    return undelivered_rows(rows, deliveries, key).unionByName(without_key).unionByName(latest)
 
 
 def exchange_folders(spark: SparkSession, table_path: str, new_path: str, old_path: str) -> None:

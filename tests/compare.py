@@ -88,3 +88,16 @@ def assert_same(df, con, sql: str, check_types: bool = True) -> int:
     for a, b in zip(s_rows, d_rows):
         assert all(_close(x, y) for x, y in zip(a, b)), f"rows differ: {a} vs {b}"
     return len(s_rows)
+
+
+def most_exchanges(df) -> int:
+    """How many times rows are shuffled at most on their way from a scan to the result, small broadcast sides apart."""
+    above, most = [], 0
+    for row in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        name = row.lstrip(" :+-")
+        depth = len(row) - len(name)
+        above = [(d, n) for d, n in above if d < depth] + [(depth, name.split(" ")[0])]
+        names = [n for _, n in above]
+        if "BroadcastExchange" not in names:
+            most = max(most, names.count("Exchange"))
+    return most

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from compare import most_exchanges
 from pyspark.sql import functions as F
 
 from surveyframe.operators.upsert import exchange_folders, merge_latest, upsert_table
@@ -36,6 +37,16 @@ def test_latest_delivery_replaces_every_row_of_its_id(spark):
     assert got == [(-1, 0, "persons"), (1, 11, "delivery"), (2, 20, "persons"), (3, 30, "delivery")]
 
 
+def test_a_merge_shuffles_current_rows_once(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        assert most_exchanges(merge_latest(_current(spark), _deliveries(spark), "id", ORDER, COLUMNS)) == 1
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_upsert_rewrites_in_place_and_is_idempotent(spark, tmp_path):
     table = str(tmp_path / "persons")
     _current(spark).write.parquet(table)

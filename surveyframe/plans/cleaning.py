@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveyframe import schema as S
 from surveyframe.operators.labels import respell, settled_spellings
-from surveyframe.operators.upsert import merge_latest
+from surveyframe.operators.upsert import latest_versions, undelivered_rows
 from surveyframe.plans.inputs import SurveyInputs, analysis
 from surveyframe.plans.loading import PARSED_LINES_SQL_WITH_RECEIPT, SURVEY_TSV_QUARANTINE_SQL, split_deliveries, write_table
 from surveyframe.plans.maintenance import DELIVERY_ORDER
@@ -72,21 +72,22 @@ def clean_persons(spark: SparkSession, inp: SurveyInputs, folder: str) -> CleanP
     good = lines.where(F.col("id").isNotNull())
     spellings = write_table(spark, settled_spellings([inp.persons, good], LABEL_COLUMNS), f"{folder}/spellings")
     income = F.when(F.col(S.INCOME) != S.NOT_REPORTED_INCOME, F.col(S.INCOME))
-    merged = merge_latest(inp.persons, good, "id", DELIVERY_ORDER, S.PERSON_COLUMNS).select(*S.PERSON_COLUMNS)
-    rows = respell(merged.withColumn(S.INCOME, income), LABEL_COLUMNS, spellings).distinct()
-    contradicted = (
-        rows.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("__id"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > 1)
+    # Cleaned before they are compared, persons are dealt out by id just once.
+    stored, delivered = (respell(t.withColumn(S.INCOME, income), LABEL_COLUMNS, spellings) for t in (inp.persons, good))
+    stored = stored.select(*S.PERSON_COLUMNS)
+    versions = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    rows = (
+        undelivered_rows(stored, good, "id").withColumn("__n", versions)
+        .unionByName(stored.where(F.col("id").isNull()).distinct().withColumn("__n", F.lit(1).cast("long")))
+        .unionByName(latest_versions(delivered, "id", DELIVERY_ORDER, S.PERSON_COLUMNS).withColumn("__n", F.lit(1).cast("long")))
     )
-    placed = with_places(rows.join(contradicted, F.col("id") == F.col("__id"), "left"), inp.provinces, inp.cantons)
+    placed = with_places(rows, inp.provinces, inp.cantons)
     reason = (
         F.when(F.col("id").isNull(), NO_ID)
-        .when(F.col("__n").isNotNull(), SEVERAL_VERSIONS)
+        .when(F.col("__n") > 1, SEVERAL_VERSIONS)
         .when(F.col(S.PROVINCE_NAME).isNull() | F.col("nomCanton").isNull(), UNKNOWN_PLACE)
     )
-    judged = placed.withColumn("reason", reason).drop("__id", "__n").withColumn("settled", F.col("reason").isNull())
+    judged = placed.withColumn("reason", reason).drop("__n").withColumn("settled", F.col("reason").isNull())
     judged.write.partitionBy("settled").parquet(f"{folder}/persons")
     written = spark.read.schema(judged.schema).parquet(f"{folder}/persons")
     return CleanPersons(

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+from compare import most_exchanges
 from pyspark.sql import functions as F
 
 from surveyframe import schema as S
+from surveyframe.plans import cleaning
 from surveyframe.plans.cleaning import clean_persons
 from surveyframe.plans.inputs import SurveyInputs
 from surveyframe.plans.revisions import revision_history
@@ -63,6 +65,14 @@ def test_clean_persons_settles_or_sets_aside(spark):
     assert again.exceptAll(clean).isEmpty() and clean.exceptAll(again).isEmpty()
 
 
+def test_cleaning_shuffles_persons_once(spark, sf0001, monkeypatch):
+    plans = []
+    places = cleaning.with_places
+    monkeypatch.setattr(cleaning, "with_places", lambda rows, *lists: plans.append(most_exchanges(rows)) or places(rows, *lists))
+    cleaning.clean_person_table(SurveyInputs(spark, sf0001))
+    assert plans == [1]
+
+
 def test_later_files_never_change_earlier_months(spark):
     first = [("a", 1, [line(1, 2020, "A", 100), line(2, 2020, "A", 300), line(1, 2020, "A", 200)]), ("b", 2, ["broken"])]
     later = [("c", 4, [line(1, 2020, "B", 999999), line(3, 2020, "A", 500)]), ("d", 5, [line(2, 2020, "B", 1), line(3, 2020, "B", 1)])]

@@ -37,11 +37,12 @@ def levels_of_rare(df: DataFrame, traits: Sequence[str], levels: int, least: int
 def coarsen(df: DataFrame, traits: Sequence[str], rare: DataFrame) -> DataFrame:
     """The rows of ``df`` that can be released: ``level`` first, hidden traits NULL, the rest unchanged.
 
-    ``rare`` is the result of ``levels_of_rare`` for the same rows.  Pass it as a written
-    table: the planner then knows its size and broadcasts it when small.  Combinations
-    that many rows have are not in it, so no key of the join is hot on both sides.
+    ``rare`` is the result of ``levels_of_rare`` for the same rows.  It grows with them, and
+    written combinations of few values take far less room than in memory, so it is never
+    broadcast.  Combinations that many rows have are not in it, so no key of the join is hot
+    on both sides.
     """
-    found = null_safe_join(df, rare.withColumn("__rare", F.lit(True)), list(traits), "left")
+    found = null_safe_join(df, rare.withColumn("__rare", F.lit(True)).hint("merge"), list(traits), "left")
     level = F.when(F.col("__rare").isNull(), 1).otherwise(F.col("level"))
     shown = {t: F.when(F.col("level") <= len(traits) - i, F.col(t)).alias(t) for i, t in enumerate(traits)}
     return (

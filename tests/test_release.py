@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from surveyframe.operators.disclosure import refuse_rare
+from surveyframe.operators.disclosure import coarsen, levels_of_rare, refuse_rare
 from surveyframe.plans import release
 from surveyframe.plans.inputs import SurveyInputs
 from surveyframe.schema import PERSON_SCHEMA
@@ -58,5 +58,12 @@ def test_nothing_is_released_with_a_rare_combination(spark, tmp_path, monkeypatc
     assert not (tmp_path / "file" / "release").exists()
 
 
+def test_rare_combinations_are_never_broadcast(spark, tmp_path):
+    rows = spark.range(9).selectExpr("id % 4 as a", "id % 2 as b")
+    levels_of_rare(rows, ["a", "b"], 2, 3).write.parquet(str(tmp_path / "rare"))
+    found = coarsen(rows, ["a", "b"], spark.read.parquet(str(tmp_path / "rare")))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_persons(spark):
     assert release.public_use_file(SurveyInputs(spark, persons=persons(spark, []))).collect() == []

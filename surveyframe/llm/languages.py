@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveyframe.llm.workers import held
+from surveyframe.llm.workers import held, let_go
 from surveyframe.sources.tables import read_table
 
 GROUPS = 1 << 15
@@ -208,6 +208,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     chosen = likely.withColumn("turn", turn).where(F.col("turn") <= sample).select("doc_id", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         counts: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):

@@ -14,3 +14,8 @@ def held(key: Hashable, build: Callable[[], Any]) -> Any:
         _held.clear()
         _held[key] = build()
     return _held[key]
+
+
+def let_go() -> None:
+    """Forget the tables kept, before a step that needs room for its own."""
+    _held.clear()

@@ -9,8 +9,8 @@ it overlaps none found already; what the patterns found always stays.
 The trees learn from the patterns' own decisions: a proposed span is an example for its kind
 if a pattern accepts just that span, and a counterexample if no rejected match covers it.
 Spans inside rejected matches are not learnt from; those are what the trees are for.  They
-learn from at most ``SAMPLE`` documents and ``PER_DOCUMENT`` spans of each.  The thresholds are
-the lowest that keep a precision of ``PRECISION`` on examples that the trees have not seen;
+learn from every other span of two thirds of the documents.  The thresholds are the lowest that
+keep a precision of ``PRECISION`` on those of the last third, which the trees have not seen;
 a kind without examples adds nothing.
 
 Defined results: a missing text counts as empty and has no spans; each row is treated by
@@ -21,6 +21,8 @@ time that grows with their length; an empty table gives no rows; other columns a
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -30,15 +32,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.llm.boosting import Boosted, train
+from surveyframe.llm.boosting import Boosted, packed, train_on, unpacked
+from surveyframe.session import work_dir
 from surveyframe.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL, IP, CARD, PHONE = range(4)
 
-SAMPLE = 10_000
-PER_DOCUMENT = 40
 PRECISION = 0.99
+# Scores are told apart to this part of one when thresholds are chosen.
+STEPS = 10_000
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -190,67 +193,80 @@ def merged(found: list[Span], more: list[Span]) -> list[Span]:
     return sorted(taken)
 
 
-def examples(text: str) -> list[tuple[int, list[int]]]:
+def examples(text: str) -> Iterator[tuple[int, list[int]]]:
     """Labelled candidates of a text: 1 if a pattern accepts just that span."""
     accepted, rejected = plain_spans(text)
     good = set(accepted)
-    out = []
+    # Matches of one kind do not overlap, so only the last to start at or before a candidate can cover it.
+    matches = [[(s, e) for s, of, e in rejected if of == kind] for kind in (IP, CARD, PHONE)]
     for span, row in candidates(text):
-        start, kind, end = span
+        start, _, end = span
+        before = [some[k - 1] for some in matches if (k := bisect_right(some, (start, len(text))))]
         # A rejected match longer than the candidate may hide good data; one of its size is simply wrong.
-        unclear = any(s <= start and end <= e and (s, e) != (start, end) for s, _, e in rejected)
+        unclear = any(end <= e and (s, e) != (start, end) for s, e in before)
         if span in good or not unclear:
-            out.append((int(span in good), row))
-    return out
+            yield int(span in good), row
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE) -> Detector:
-    """Learn from the patterns' decisions on at most ``sample`` documents."""
+EXAMPLES = "held_out boolean, label int, features binary, examples long"
+
+
+def counted_examples(docs: DataFrame) -> DataFrame:
+    """The examples of all documents, equal ones counted; those of every third id are held out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found = examples(text or "")
-                if len(found) > PER_DOCUMENT:
-                    places = np.random.default_rng(3).choice(len(found), PER_DOCUMENT, replace=False)
-                    found = [found[k] for k in sorted(places)]
-                rows += [(doc_id, label, row) for label, row in found]
-            ids, labels, features = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(labels, pa.int32()), pa.array(features, pa.list_(pa.int32()))],
-                ["doc_id", "label", "features"],
+            found = Counter(
+                (held_out, label, packed(row))
+                for held_out, text in zip(batch["held_out"].to_pylist(), batch["text"].to_pylist(), strict=True)
+                for label, row in examples(text or "")
             )
-
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where(F.col("doc_id").isNotNull())
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
-    found = texts.mapInArrow(run, "doc_id long, label int, features array<int>").toPandas()
-    if not len(found) or found.label.nunique() < 2:
-        return Detector(None, [np.inf] * len(KINDS))
-    found["order"] = found.features.map(bytes_of)
-    found = found.sort_values(["doc_id", "order", "label"], kind="stable")
-    rows, labels = np.stack(found.features.to_numpy()), found.label.to_numpy()
-    held_out = found.doc_id.to_numpy() % 3 == 0
-    if held_out.all() or not held_out.any() or len(set(labels[~held_out])) < 2:
+            if found:
+                columns = [*zip(*found, strict=True), found.values()]
+                types = [pa.bool_(), pa.int32(), pa.binary(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["held_out", "label", "features", "examples"]
+                )
+
+    held_out = F.coalesce(F.col("doc_id").cast("long") % 3 == 0, F.lit(False)).alias("held_out")
+    found = docs.select(held_out, "text").mapInArrow(run, EXAMPLES)
+    return found.groupBy("held_out", "label", "features").agg(F.sum("examples").alias("examples"))
+
+
+def fit(docs: DataFrame) -> Detector:
+    """Learn from the patterns' decisions on all documents."""
+    folder = work_dir(docs.sparkSession, "personal-data")
+    counted_examples(docs).write.parquet(folder)
+    found = docs.sparkSession.read.schema(EXAMPLES).parquet(folder)
+    seen, held_out = found.where("not held_out"), found.where("held_out")
+    if seen.select("label").distinct().count() < 2 or held_out.isEmpty():
         return Detector(None, [np.inf] * len(KINDS))
-    trees = train(rows[~held_out], labels[~held_out])
-    scores = trees.score(rows[held_out])
-    return Detector(trees, [threshold(scores[of], labels[held_out][of]) for of in (rows[held_out, 0] == k for k in range(len(KINDS)))])
+    trees = train_on(seen)
+    return Detector(trees, thresholds(trees, held_out))
 
 
-def bytes_of(row: np.ndarray) -> bytes:
-    return np.asarray(row, ">i4").tobytes()
+def thresholds(trees: Boosted, held_out: DataFrame) -> list[float]:
+    """Per kind, the lowest score from which on at least ``PRECISION`` of the examples are good, at least a half."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = unpacked(batch["features"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[:, 0].astype(np.int32)), pa.array(trees.score(rows)), batch["label"], batch["examples"]],
+                ["kind", "score", "label", "examples"],
+            )
 
-def threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The lowest score from which on at least ``PRECISION`` of the examples are good, at least a half."""
-    order = np.argsort(-scores, kind="stable")
-    precise = np.cumsum(labels[order]) >= PRECISION * np.arange(1, len(order) + 1)
-    # Equal scores are accepted together.
-    last = np.append(scores[order][1:] < scores[order][:-1], True)[: len(order)]
-    fine = np.flatnonzero(precise & last)
-    return max(0.5, float(scores[order][fine[-1]])) if len(fine) else np.inf
+    scored = held_out.mapInArrow(run, "kind int, score double, label int, examples long")
+    steps = scored.groupBy("kind", F.floor(F.col("score") * STEPS).alias("step")).agg(
+        F.min("score").alias("score"), F.sum(F.col("label") * F.col("examples")).alias("good"), F.sum("examples").alias("all")
+    )
+    table = steps.toPandas().sort_values("step", ascending=False)
+    lowest = [np.inf] * len(KINDS)
+    for kind, of in table.groupby("kind"):
+        fine = of.score[of.good.cumsum() >= PRECISION * of["all"].cumsum()]
+        if len(fine):
+            lowest[kind] = max(0.5, float(fine.iloc[-1]))
+    return lowest
 
 
 def listed(spans: list[Span]) -> str:

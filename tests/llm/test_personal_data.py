@@ -69,8 +69,38 @@ def test_trees_add_what_runs_together(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_trees_learn_from_every_span_of_a_text(spark):
+    chance = random.Random(4)
+
+    def crowded():
+        """Thirty made-up card numbers among thousands of others that are no personal data."""
+        numbers = [f"{chance.randint(100, 999)} {chance.randint(1000, 9999)}" for _ in range(6000)] + [card(chance) for _ in range(30)]
+        chance.shuffle(numbers)
+        return " and ".join(numbers)
+
+    joined = f"both {card(chance)} {card(chance)} here"
+    docs = spark.createDataFrame([(1, crowded(), "en", None), (3, crowded(), "en", None), (5, joined, "en", None)], SCHEMA)
+    assert {r.doc_id: r.spans for r in find_personal_data(docs).collect()}[5] == "card:5:21,card:22:38"
+
+
 def test_boosted_trees_learn_a_rule_of_two_features():
     rows = np.random.default_rng(0).integers(0, 40, (3000, 5))
     labels = ((rows[:, 1] > 12) & (rows[:, 3] < 20)).astype(int)
     trees = boosting.train(rows[:2000], labels[:2000])
     assert ((trees.score(rows[2000:]) > 0.5) == labels[2000:]).mean() > 0.99
+
+
+def test_trees_are_the_same_wherever_examples_are_added_up(spark, monkeypatch):
+    rows = np.random.default_rng(1).integers(0, 40, (500, 4))
+    labels = ((rows[:, 0] > 12) & (rows[:, 2] < 20)).astype(int)
+    counts = np.arange(500) % 3 + 1
+    monkeypatch.setattr(boosting, "ROUNDS", 3)
+    table = spark.createDataFrame(
+        [(boosting.packed(row), label, count) for row, label, count in zip(rows.tolist(), labels.tolist(), counts.tolist(), strict=True)],
+        "features binary, label int, examples long",
+    ).repartition(3)
+    wanted = boosting.train(rows.repeat(counts, 0), labels.repeat(counts))
+    here = boosting.train_on(table)
+    monkeypatch.setattr(boosting, "FEW", 0)
+    for trees in (here, boosting.train_on(table)):
+        assert all(np.array_equal(part, other) for part, other in zip(trees, wanted, strict=True))
